@@ -19,8 +19,8 @@ from .views import daily_transaction_summary
 
 CARD_STATUSES = ("active", "blocked", "inactive", "expired")
 DEFAULT_MAX_LAG_DAYS = 2
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.005
+# Log2 of the number of HyperLogLog buckets; 16 gives a relative error near 0.4%.
+SKETCH_LG_K = 16
 # Days whose sketch estimate is at or below this are counted exactly.
 EXACT_DISTINCT_UP_TO = 2000
 PERCENTILES = (0.5, 0.9, 0.99)
@@ -107,17 +107,19 @@ def reports_reconciliation(reports: DataFrame, summary: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_active_cards(tx: DataFrame, rsd: float = DISTINCT_RSD,
+def approx_daily_active_cards(tx: DataFrame, lg_k: int = SKETCH_LG_K,
                               exact_up_to: int = EXACT_DISTINCT_UP_TO) -> DataFrame:
     """Distinct sending cards per day: a sketch for busy days, exact counts for quiet ones.
 
-    The HyperLogLog sketch is a fixed-size aggregate per day, combined
-    map-side.  Days whose estimate is at most ``exact_up_to`` are recounted
-    exactly over their (day, card) pairs, which are few by construction.
+    The HyperLogLog sketch is a bounded aggregate per day (it stays a sparse
+    coupon list while a day is small), combined map-side.  Days whose
+    estimate is at most ``exact_up_to`` are recounted exactly over their
+    (day, card) pairs, which are few by construction, so small days never
+    carry sketch error.
     """
     active = tx.filter(F.col("from_card_id").isNotNull() & F.col("created_at").isNotNull()).select(
         F.to_date("created_at").alias("day"), "from_card_id")
-    sketch = active.groupBy("day").agg(F.approx_count_distinct("from_card_id", rsd).alias("_estimate"))
+    sketch = active.groupBy("day").agg(F.hll_sketch_estimate(F.hll_sketch_agg("from_card_id", lg_k)).alias("_estimate"))
     quiet = sketch.filter(F.col("_estimate") <= exact_up_to).select("day")
     exact = (active.join(quiet, "day", "left_semi").distinct()
              .groupBy("day").agg(F.count(F.lit(1)).alias("_exact")))

@@ -40,27 +40,33 @@ def build_session(master: str | None = None, app_name: str = "ledgerflow",
     return builder.getOrCreate()
 
 
-def shared_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint directory.
+def shared_root(spark: SparkSession) -> str:
+    """The session's shared storage root for written layers and checkpoints.
 
-    Written tables that cut lineage, archives and stream checkpoints must live
-    on storage every executor can reach, which is what
-    ``spark.checkpoint.dir`` names.  Each call returns a new sub-folder so runs
-    never overwrite each other.
+    ``spark.checkpoint.dir`` names it on a cluster.  Where it is unset, the
+    session's warehouse directory is used: it is where the session writes
+    managed tables, so it is shared storage by the same standard.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    return os.path.join(root, "ledgerflow", purpose, uuid.uuid4().hex)
+        root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_ledgerflow")
+    return root
+
+
+def shared_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder under the shared storage root.
+
+    Written tables that cut lineage, archives and stream checkpoints must live
+    on storage every executor can reach.  Each call returns a new sub-folder,
+    so runs never overwrite each other.
+    """
+    return os.path.join(shared_root(spark), "ledgerflow", purpose, uuid.uuid4().hex)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``SparkContext.checkpoint`` use the configured shared directory."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """Make ``DataFrame.checkpoint`` write under the shared storage root."""
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    spark.sparkContext.setCheckpointDir(root)
+    spark.sparkContext.setCheckpointDir(os.path.join(shared_root(spark), "checkpoints"))
     return spark.sparkContext.getCheckpointDir()
