@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import duckdb_sql
 from ..functions.rules import (
     clean_text, is_email_valid, is_phone_valid, lenient_id, number_or_zero, strict_flag, to_time,
 )
@@ -239,3 +240,88 @@ def clean_reports_query(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_scheduled_payments_query(spark: SparkSession, root: str) -> DataFrame:
     return CleanTables(Bank(spark, root)).scheduled_payments
+
+
+# Reference SQL (DuckDB) for the clean tables, over the stored tables as views.
+# Deduplication here uses row_number windows, independently of the aggregate
+# picks above.
+_q = duckdb_sql
+
+CLEAN_USERS_SQL = f"""
+WITH t AS (
+  SELECT {_q.lenient_id('id')} AS id, {_q.text('name')} AS name, {_q.text('phone_number')} AS phone_number,
+         {_q.text('email')} AS email, {_q.time('created_at')} AS created_at,
+         {_q.time('last_active_at')} AS last_active_at, {_q.strict_flag('is_vip')} AS is_vip,
+         {_q.number_or_zero('total_balance')} AS total_balance,
+         {_q.email_valid(_q.text('email'))} AS is_email_valid,
+         {_q.phone_valid(_q.text('phone_number'))} AS is_phone_valid, {_q.LOAD_ORDER}
+  FROM {_q.usable('bank_users')} u)
+SELECT id, name, phone_number, email, created_at, last_active_at, is_vip, total_balance, is_email_valid,
+       is_phone_valid
+FROM t QUALIFY row_number() OVER (PARTITION BY id ORDER BY {_q.LOAD_ORDER}) = 1
+"""
+
+CLEAN_CARDS_SQL = f"""
+WITH t AS (
+  SELECT {_q.lenient_id('id')} AS id, {_q.lenient_id('user_id')} AS user_id, {_q.text('card_number')} AS card_number,
+         {_q.number_or_zero('balance')} AS balance, {_q.time('created_at')} AS created_at,
+         {_q.text('card_type')} AS card_type, {_q.number_or_zero('limit_amount')} AS limit_amount,
+         lower({_q.text('status')}) AS status, {_q.text('is_blocked')} AS is_blocked, {_q.LOAD_ORDER}
+  FROM {_q.usable('bank_cards')} u),
+by_id AS (
+  SELECT * FROM t WHERE id IS NOT NULL AND user_id IS NOT NULL AND card_number IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY {_q.LOAD_ORDER}) = 1)
+SELECT id, user_id, card_number, balance, created_at, card_type, limit_amount, status, is_blocked
+FROM by_id QUALIFY row_number() OVER (PARTITION BY card_number ORDER BY {_q.LOAD_ORDER}) = 1
+"""
+
+CLEAN_TRANSACTIONS_SQL = f"""
+WITH t AS (
+  SELECT {_q.lenient_id('id')} AS id, {_q.lenient_id('from_card_id')} AS from_card_id,
+         {_q.lenient_id('to_card_id')} AS to_card_id, {_q.number_or_zero('amount')} AS amount,
+         lower({_q.text('status')}) AS status, {_q.time('created_at')} AS created_at,
+         {_q.text('transaction_type')} AS transaction_type, {_q.LOAD_ORDER}
+  FROM {_q.usable('card_txns')} u),
+f AS (
+  SELECT * FROM t WHERE id IS NOT NULL AND from_card_id IS NOT NULL AND created_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY {_q.LOAD_ORDER}) = 1),
+c AS ({CLEAN_CARDS_SQL})
+SELECT f.id, f.from_card_id, f.to_card_id, f.amount, f.status, f.created_at, f.transaction_type,
+       f.amount > 15000 AS exceeds_transaction_threshold,
+       f.amount > coalesce(c.limit_amount, 0) AND coalesce(c.limit_amount, 0) > 0 AS exceeds_card_limit,
+       coalesce(c.limit_amount, 0.0) AS card_limit
+FROM f LEFT JOIN c ON c.id = f.from_card_id
+"""
+
+CLEAN_LOGS_SQL = f"""
+WITH t AS (
+  SELECT {_q.lenient_id('id')} AS id, {_q.lenient_id('transaction_id')} AS transaction_id,
+         {_q.text('log_message')} AS log_message, {_q.time('created_at')} AS created_at,
+         {_q.text('log_level')} AS log_level, {_q.LOAD_ORDER}
+  FROM {_q.usable('txn_logs')} u)
+SELECT id, transaction_id, log_message, created_at, log_level
+FROM t QUALIFY row_number() OVER (PARTITION BY id ORDER BY {_q.LOAD_ORDER}) = 1
+"""
+
+CLEAN_REPORTS_SQL = f"""
+WITH t AS (
+  SELECT {_q.lenient_id('c05_00')} AS id, {_q.text('c05_01')} AS report_type, {_q.text('c05_02')} AS created_at,
+         {_q.text('c05_03')} AS total_transactions, {_q.text('c05_04')} AS flagged_transactions,
+         {_q.text('c05_05')} AS total_amount, line_no, file_id
+  FROM daily_reports)
+SELECT id, report_type, created_at, total_transactions, flagged_transactions, total_amount
+FROM t QUALIFY row_number() OVER (PARTITION BY id ORDER BY line_no, file_id) = 1
+"""
+
+CLEAN_SCHEDULED_PAYMENTS_SQL = f"""
+WITH t AS (
+  SELECT {_q.lenient_id('id')} AS id,
+         CASE WHEN {_q.text('from_card_id')} IS NULL THEN {_q.lenient_id('card_id')}
+              ELSE {_q.lenient_id('from_card_id')} END AS from_card_id,
+         {_q.number_or_zero('amount')} AS amount, {_q.time('scheduled_date')} AS scheduled_date,
+         lower({_q.text('status')}) AS status, {_q.LOAD_ORDER}
+  FROM {_q.usable('scheduled_payments')} u)
+SELECT id, from_card_id, amount, scheduled_date, status
+FROM t WHERE id IS NOT NULL AND from_card_id IS NOT NULL AND scheduled_date IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY {_q.LOAD_ORDER}) = 1
+"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import duckdb_sql
 from ..functions.rules import (
     is_email_valid, is_phone_valid, lenient_id, looks_like_email, looks_like_phone, number_or_zero, strict_flag,
     strict_id, strip_ws, to_number, to_time, truthy_flag,
@@ -114,3 +115,58 @@ def decode_reports_by_suffix_query(spark: SparkSession, root: str) -> DataFrame:
 def decode_reports_by_key_query(spark: SparkSession, root: str) -> DataFrame:
     bank = Bank(spark, root)
     return decode_by_key(bank.raw("reports"), _reports_codes(bank))
+
+
+# Reference SQL (DuckDB) for the rule tables, over the stored tables as views.
+_q = duckdb_sql
+
+ID_PARSE_RULES_SQL = f"""
+WITH v AS (SELECT id AS raw_text FROM card_txns UNION SELECT from_card_id FROM card_txns
+           UNION SELECT to_card_id FROM card_txns)
+SELECT raw_text, {_q.lenient_id('raw_text')} AS lenient_id, {_q.strict_id('raw_text')} AS strict_id
+FROM v WHERE raw_text IS NOT NULL
+"""
+
+AMOUNT_PARSE_RULES_SQL = f"""
+SELECT raw_text, {_q.number('raw_text')} AS number, {_q.number_or_zero('raw_text')} AS number_or_zero
+FROM (SELECT DISTINCT amount AS raw_text FROM card_txns)
+"""
+
+TIMESTAMP_PARSE_RULES_SQL = f"""
+SELECT raw_text, {_q.time('raw_text')} AS ts
+FROM (SELECT DISTINCT created_at AS raw_text FROM card_txns WHERE created_at IS NOT NULL)
+"""
+
+FLAG_PARSE_RULES_SQL = f"""
+SELECT raw_text, {_q.strict_flag('raw_text')} AS strict_flag, {_q.truthy_flag('raw_text')} AS truthy_flag
+FROM (SELECT DISTINCT is_vip AS raw_text FROM bank_users)
+"""
+
+EMAIL_CHECK_RULES_SQL = f"""
+SELECT raw_text, {_q.email_valid('raw_text')} AS is_email_valid, {_q.email_loose('raw_text')} AS looks_like_email
+FROM (SELECT DISTINCT email AS raw_text FROM bank_users WHERE email IS NOT NULL)
+"""
+
+PHONE_CHECK_RULES_SQL = f"""
+SELECT raw_text, {_q.phone_valid('raw_text')} AS is_phone_valid, {_q.phone_loose('raw_text')} AS looks_like_phone
+FROM (SELECT DISTINCT phone_number AS raw_text FROM bank_users WHERE phone_number IS NOT NULL)
+"""
+
+TRIM_ALL_TEXT_SQL = f"""
+SELECT {', '.join(f"{_q.strip(c)} AS {c}" for c in ('id', 'name', 'phone_number', 'email', 'created_at',
+                                                      'last_active_at', 'is_vip', 'total_balance'))},
+       file_id, line_no, {_q.strip('extra')} AS extra
+FROM bank_users
+"""
+
+COLUMN_MAP_ENTRIES_SQL = """
+SELECT table_id, table_name, file_name, code, column_name, 'c' || table_id || '_' || code AS header
+FROM column_map
+WHERE regexp_full_match(table_id, '[0-9]+') AND code IS NOT NULL AND column_name IS NOT NULL
+"""
+
+DECODE_REPORTS_SQL = """
+SELECT c05_00 AS id, c05_01 AS report_type, c05_02 AS created_at, c05_03 AS total_transactions,
+       c05_04 AS flagged_transactions, c05_05 AS total_amount, file_id, line_no
+FROM daily_reports
+"""
