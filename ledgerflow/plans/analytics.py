@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.rules import lenient_id, to_time
 from ..operators.dedupe import dedupe_in_turn, dedupe_jointly
 from ..sources.extracts import Bank
+from . import clean
 from .clean import CleanTables, first_transactions, typed_cards, with_card_limit
 from .conform import FinalTables
 from .views import daily_transaction_summary
@@ -205,3 +206,57 @@ def clean_conform_transaction_diff_query(spark: SparkSession, root: str) -> Data
 
 def card_dedupe_disagreements_query(spark: SparkSession, root: str) -> DataFrame:
     return card_dedupe_disagreements(Bank(spark, root).usable("cards"))
+
+
+# Reference SQL (DuckDB).
+CARD_LIMIT_LOOKUP_SQL = f"""
+SELECT t.id, t.from_card_id, coalesce(c.limit_amount, 0.0) AS card_limit, c.id IS NOT NULL AS matched
+FROM ({clean.CLEAN_TRANSACTIONS_SQL}) t LEFT JOIN ({clean.CLEAN_CARDS_SQL}) c ON c.id = t.from_card_id
+"""
+
+USER_CARD_PORTFOLIO_SQL = f"""
+SELECT u.id AS user_id, count(c.id) AS cards,
+       count(c.id) FILTER (WHERE c.status = 'active') AS active,
+       count(c.id) FILTER (WHERE c.status = 'blocked') AS blocked,
+       count(c.id) FILTER (WHERE c.status = 'inactive') AS inactive,
+       count(c.id) FILTER (WHERE c.status = 'expired') AS expired,
+       count(c.id) FILTER (WHERE c.status IS NULL OR c.status NOT IN ('active', 'blocked', 'inactive', 'expired'))
+         AS other_status,
+       coalesce(sum(c.balance), 0.0) AS total_balance, coalesce(sum(c.limit_amount), 0.0) AS total_limit
+FROM ({clean.CLEAN_USERS_SQL}) u LEFT JOIN ({clean.CLEAN_CARDS_SQL}) c ON c.user_id = u.id
+WHERE u.id IS NOT NULL GROUP BY u.id
+"""
+
+TRANSACTION_LOG_ROLLUP_SQL = f"""
+SELECT l.transaction_id, count(*) AS logs,
+       count(*) FILTER (WHERE upper(l.log_level) = 'ERROR') AS errors,
+       count(*) FILTER (WHERE upper(l.log_level) = 'WARN') AS warnings,
+       min(l.created_at) AS first_log_at, max(l.created_at) AS last_log_at
+FROM ({clean.CLEAN_LOGS_SQL}) l
+WHERE l.transaction_id IN (SELECT id FROM ({clean.CLEAN_TRANSACTIONS_SQL}) t)
+GROUP BY l.transaction_id
+"""
+
+LATE_TRANSACTIONS_SQL = f"""
+WITH f AS (SELECT * FROM ({clean.TYPED_TRANSACTIONS_SQL}) t
+           WHERE id IS NOT NULL AND from_card_id IS NOT NULL AND created_at IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY id ORDER BY arrived_at, file_id, line_no) = 1)
+SELECT * FROM (
+  SELECT f.id, f.created_at, f.file_id, lf.extract_date,
+         CAST(date_diff('day', CAST(f.created_at AS DATE), lf.extract_date) AS INTEGER) AS lag_days
+  FROM f LEFT JOIN landing_files lf ON lf.file_id = f.file_id)
+WHERE lag_days > 2
+"""
+
+CARD_DEDUPE_DISAGREEMENTS_SQL = f"""
+WITH t AS (SELECT DISTINCT * FROM ({clean.TYPED_CARDS_SQL}) c
+           WHERE id IS NOT NULL AND user_id IS NOT NULL AND card_number IS NOT NULL),
+turn AS (SELECT * FROM (SELECT * FROM t QUALIFY row_number() OVER (PARTITION BY id ORDER BY arrived_at, file_id, line_no) = 1)
+         QUALIFY row_number() OVER (PARTITION BY card_number ORDER BY arrived_at, file_id, line_no) = 1),
+joint AS (SELECT * FROM t
+          QUALIFY row_number() OVER (PARTITION BY id ORDER BY arrived_at, file_id, line_no) = 1
+              AND row_number() OVER (PARTITION BY card_number ORDER BY id, arrived_at, file_id, line_no) = 1)
+SELECT id, card_number, CAST(file_id AS VARCHAR) || ':' || CAST(line_no AS VARCHAR) AS load_position
+FROM turn WHERE NOT EXISTS (SELECT 1 FROM joint j WHERE j.id = turn.id AND j.file_id = turn.file_id
+                                                   AND j.line_no = turn.line_no)
+"""

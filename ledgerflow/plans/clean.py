@@ -325,3 +325,29 @@ SELECT id, from_card_id, amount, scheduled_date, status
 FROM t WHERE id IS NOT NULL AND from_card_id IS NOT NULL AND scheduled_date IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY {_q.LOAD_ORDER}) = 1
 """
+
+# Typed rows with their load-order columns, before any dedupe.
+TYPED_CARDS_SQL = f"""
+SELECT {_q.lenient_id('id')} AS id, {_q.lenient_id('user_id')} AS user_id, {_q.text('card_number')} AS card_number,
+       {_q.number_or_zero('balance')} AS balance, {_q.time('created_at')} AS created_at,
+       {_q.text('card_type')} AS card_type, {_q.number_or_zero('limit_amount')} AS limit_amount,
+       lower({_q.text('status')}) AS status, {_q.text('is_blocked')} AS is_blocked, {_q.LOAD_ORDER}
+FROM {_q.usable('bank_cards')} u
+"""
+
+TYPED_TRANSACTIONS_SQL = f"""
+SELECT {_q.lenient_id('id')} AS id, {_q.lenient_id('from_card_id')} AS from_card_id,
+       {_q.lenient_id('to_card_id')} AS to_card_id, {_q.number_or_zero('amount')} AS amount,
+       lower({_q.text('status')}) AS status, {_q.time('created_at')} AS created_at,
+       {_q.text('transaction_type')} AS transaction_type, {_q.LOAD_ORDER}
+FROM {_q.usable('card_txns')} u
+"""
+
+TYPED_PAYMENTS_SQL = f"""
+SELECT {_q.lenient_id('id')} AS id,
+       CASE WHEN {_q.text('from_card_id')} IS NULL THEN {_q.lenient_id('card_id')}
+            ELSE {_q.lenient_id('from_card_id')} END AS from_card_id,
+       {_q.number_or_zero('amount')} AS amount, {_q.time('scheduled_date')} AS scheduled_date,
+       lower({_q.text('status')}) AS status, {_q.LOAD_ORDER}
+FROM {_q.usable('scheduled_payments')} u
+"""

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import duckdb_sql
 from ..functions.rules import (
     CODE_WIDTH, cut, looks_like_email, looks_like_phone, null_if_empty, number_or_zero, strict_flag, strict_id,
     to_number, to_time, trim_spaces,
@@ -167,3 +168,26 @@ def conform_transactions_query(spark: SparkSession, root: str) -> DataFrame:
 
 def conform_logs_query(spark: SparkSession, root: str) -> DataFrame:
     return FinalTables(Bank(spark, root)).logs
+
+
+# Reference SQL (DuckDB) for the final Cards table, which the joint rule fully determines.
+# Exact copies (same file and line) are collapsed first, so the two rankings
+# cannot each pick a different copy and drop the card.
+CONFORM_CARDS_SQL = f"""
+WITH s AS (
+  SELECT nullif(id, '') AS id, nullif(user_id, '') AS user_id, nullif(card_number, '') AS card_number,
+         nullif(balance, '') AS balance, nullif(created_at, '') AS created_at, nullif(card_type, '') AS card_type,
+         nullif(limit_amount, '') AS limit_amount, nullif(status, '') AS status, arrived_at, file_id, line_no
+  FROM {duckdb_sql.usable('bank_cards')} u),
+t AS (
+  SELECT {duckdb_sql.strict_id('id')} AS CardID, {duckdb_sql.strict_id('user_id')} AS UserID,
+         trim(left(card_number, 50), ' ') AS CardNumber, {duckdb_sql.number_or_zero('balance')} AS CurrentBalance,
+         {duckdb_sql.time('created_at')} AS IssueDate, trim(card_type, ' ') AS CardType,
+         {duckdb_sql.number_or_zero('limit_amount')} AS CreditLimit,
+         left(trim(lower(status), ' '), 50) AS CardStatus, arrived_at, file_id, line_no
+  FROM s)
+SELECT CardID, UserID, CardNumber, CurrentBalance, IssueDate, CardType, CreditLimit, CardStatus
+FROM (SELECT DISTINCT * FROM t) t WHERE CardID IS NOT NULL AND UserID IS NOT NULL AND CardNumber IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY CardID ORDER BY arrived_at, file_id, line_no) = 1
+    AND row_number() OVER (PARTITION BY CardNumber ORDER BY CardID, arrived_at, file_id, line_no) = 1
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..operators.dedupe import keep_last
 from ..sources.extracts import ARRIVED, LOAD_ORDER, Bank, load_order
+from . import clean
 from .clean import CleanTables, typed_cards, typed_payments, typed_transactions
 from .views import BLOCKED_STATUSES, DEFAULT_AS_OF, as_of_literal
 
@@ -144,3 +145,62 @@ def payments_from_blocked_cards_query(spark: SparkSession, root: str) -> DataFra
 def blocked_card_activity_query(spark: SparkSession, root: str) -> DataFrame:
     bank = Bank(spark, root)
     return blocked_card_activity(CleanTables(bank).transactions, card_status_history(bank.usable("cards")))
+
+
+# Reference SQL (DuckDB), with as_of 2025-07-01.
+_LAST = "arrived_at DESC, file_id DESC, line_no DESC"
+_FIRST = "arrived_at, file_id, line_no"
+
+LATEST_CARDS_SQL = f"""
+SELECT id, user_id, card_number, balance, limit_amount, status, card_type, file_id AS updated_file_id,
+       count(*) OVER (PARTITION BY id) AS versions
+FROM ({clean.TYPED_CARDS_SQL}) t WHERE id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY {_LAST}) = 1
+"""
+
+KEEP_LATEST_TRANSACTION_STATUS_SQL = f"""
+WITH f AS (SELECT * FROM ({clean.TYPED_TRANSACTIONS_SQL}) t WHERE id IS NOT NULL),
+g AS (SELECT id, count(*) AS versions, count(DISTINCT coalesce(status, chr(1))) > 1 AS changed FROM f GROUP BY id),
+fs AS (SELECT id, status AS first_status FROM f QUALIFY row_number() OVER (PARTITION BY id ORDER BY {_FIRST}) = 1),
+l AS (SELECT * FROM f QUALIFY row_number() OVER (PARTITION BY id ORDER BY {_LAST}) = 1)
+SELECT l.id, l.from_card_id, l.amount, l.created_at, fs.first_status, l.status, g.versions, g.changed
+FROM l JOIN g ON g.id = l.id JOIN fs ON fs.id = l.id
+"""
+
+CARD_STATUS_HISTORY_SQL = f"""
+WITH t AS (SELECT id, status, {_FIRST} FROM ({clean.TYPED_CARDS_SQL}) c WHERE id IS NOT NULL),
+m AS (SELECT *, lag(status) OVER w AS prev, row_number() OVER w AS n FROM t
+      WINDOW w AS (PARTITION BY id ORDER BY {_FIRST})),
+k AS (SELECT * FROM m WHERE n = 1 OR status IS DISTINCT FROM prev)
+SELECT id, status, arrived_at AS valid_from, lead(arrived_at) OVER w AS valid_to,
+       lead(1) OVER w IS NULL AS is_current
+FROM k WINDOW w AS (PARTITION BY id ORDER BY {_FIRST})
+"""
+
+_LATEST_PAYMENTS = f"""
+SELECT * FROM ({clean.TYPED_PAYMENTS_SQL}) p WHERE id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY {_LAST}) = 1
+"""
+
+SCHEDULED_PAYMENTS_DUE_SQL = f"""
+SELECT p.id, p.from_card_id, p.amount, p.scheduled_date, c.status AS card_status,
+       CAST(date_diff('day', CAST(p.scheduled_date AS DATE), DATE '2025-07-01') AS INTEGER) AS overdue_days
+FROM ({_LATEST_PAYMENTS}) p LEFT JOIN ({LATEST_CARDS_SQL}) c ON c.id = p.from_card_id
+WHERE p.status = 'scheduled' AND p.scheduled_date IS NOT NULL AND p.scheduled_date <= TIMESTAMP '2025-07-01 00:00:00'
+"""
+
+PAYMENTS_FROM_BLOCKED_CARDS_SQL = f"""
+SELECT p.id, p.from_card_id, p.amount, p.scheduled_date, c.status AS card_status, c.user_id
+FROM ({_LATEST_PAYMENTS}) p JOIN ({LATEST_CARDS_SQL}) c ON c.id = p.from_card_id
+WHERE p.status = 'scheduled' AND c.status IN ('blocked', 'inactive', 'expired')
+"""
+
+BLOCKED_CARD_ACTIVITY_SQL = f"""
+SELECT t.id, t.from_card_id, t.amount, t.created_at, h.status AS card_status, h.valid_from AS status_since
+FROM ({clean.CLEAN_TRANSACTIONS_SQL}) t
+JOIN ({CARD_STATUS_HISTORY_SQL}) h
+  ON h.id = t.from_card_id AND h.status IN ('blocked', 'inactive', 'expired')
+ AND h.valid_from <= t.created_at AND (h.valid_to IS NULL OR h.valid_to > t.created_at)
+WHERE t.created_at IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY t.id ORDER BY h.valid_from DESC) = 1
+"""
