@@ -60,11 +60,13 @@ def committed_rows(spark: SparkSession, state_dir: str) -> DataFrame | None:
     return rows.join(runs, "run", "left_semi")
 
 
-def apply_new_files(bank: Bank, state_dir: str, arrived_by=None) -> int:
+def apply_new_files(bank: Bank, state_dir: str, arrived_by=None, commit: bool = True) -> int:
     """Apply every transaction file that arrived (by ``arrived_by``) and is not yet committed.
 
     Returns the number of files applied.  Rows of files that fail to parse
-    are dropped with their file; the file still counts as applied.
+    are dropped with their file; the file still counts as applied.  With
+    ``commit=False`` the run stops after writing its rows, exactly as a run
+    interrupted before its commit would; readers ignore those rows.
     """
     spark = bank.spark
     files = bank.landing.filter(F.col("table_id") == TRANSACTIONS_TABLE_ID)
@@ -82,6 +84,8 @@ def apply_new_files(bank: Bank, state_dir: str, arrived_by=None) -> int:
     if previous is not None:
         first = first.join(previous.select("id"), "id", "left_anti")
     first.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(_rows_dir(state_dir))
+    if not commit:
+        return 0
     record = spark.createDataFrame([(run, fid) for fid in new_ids], "run string, file_id bigint")
     record.write.mode("append").partitionBy("run").parquet(_commits_dir(state_dir))
     return len(new_ids)
