@@ -88,13 +88,15 @@ def lenient_id(c: Column | str) -> Column:
     """Id under the lenient rule: any decimal numeral with a whole value in 64-bit range.
 
     ``007`` and ``7.0`` give 7, ``1e3`` gives 1000; ``7.5``, ``#7`` and empty text
-    give null.  The value goes through ``decimal(38,18)`` rather than double so
-    ids above 2**53 keep every digit.
+    give null.  Plain integers (nearly every id) are cast directly; other
+    numerals go through ``decimal(38,18)`` rather than double so ids above
+    2**53 keep every digit.
     """
     s = strip_ws(c)
     dec = s.try_cast("decimal(38,18)")
     whole = (dec % 1 == 0) & ((dec != 0) | (s.try_cast("double") == 0))
-    return F.when(s.rlike(ID_NUMERAL) & whole, dec.try_cast("bigint"))
+    return (F.when(s.rlike(STRICT_INTEGER), s.try_cast("bigint"))
+            .when(s.rlike(ID_NUMERAL) & whole, dec.try_cast("bigint")))
 
 
 def strict_id(c: Column | str) -> Column:

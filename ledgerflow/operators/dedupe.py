@@ -19,42 +19,60 @@ from ..sources.extracts import LOAD_ORDER
 _ROW = "_row"
 
 
+_VALID = "_valid"
+
+
 def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str], last: bool,
-          extra_aggs: Sequence[Column] = ()) -> DataFrame:
+          extra_aggs: Sequence[Column] = (), require: Sequence[str] = ()) -> DataFrame:
     rest = [c for c in df.columns if c not in keys and c not in order]
-    row = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
+    fields = [F.col(c) for c in order] + [F.col(c) for c in rest]
+    if require:
+        # Rows missing a required value sort after every complete row of their
+        # key, and a key whose winner is incomplete is dropped: the same result
+        # as filtering first, but the filter cannot be pushed below the parsing
+        # projection, where it would parse every required column twice.
+        complete = F.lit(True)
+        for c in require:
+            complete = complete & F.col(c).isNotNull()
+        fields = [(complete if last else ~complete).alias(_VALID)] + fields
+    row = F.struct(*fields)
     agg = (F.max(row) if last else F.min(row)).alias(_ROW)
     picked = df.groupBy(*keys).agg(agg, *extra_aggs)
+    if require:
+        valid = F.col(f"{_ROW}.{_VALID}")
+        picked = picked.filter(valid if last else ~valid)
     extra_names = [c for c in picked.columns if c not in (*keys, _ROW)]
     return picked.select(*keys, f"{_ROW}.*", *extra_names).select(*df.columns, *extra_names)
 
 
 def keep_first(df: DataFrame, keys: str | Sequence[str], order: Sequence[str] = LOAD_ORDER,
-               extra_aggs: Sequence[Column] = ()) -> DataFrame:
-    """One row per key: the first by ``order``.  Null keys form one group.
+               extra_aggs: Sequence[Column] = (), require: Sequence[str] = ()) -> DataFrame:
+    """One row per key: the first by ``order`` among rows with every ``require`` column set.
 
-    Rows tied on ``order`` are exact copies in load order (same file and
-    line), so the choice among them does not matter.
+    Null keys form one group (list the key in ``require`` to drop it).  Rows
+    tied on ``order`` are exact copies in load order (same file and line), so
+    the choice among them does not matter.  ``extra_aggs`` see every row of
+    the key, complete or not.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    return _pick(df, keys, order, last=False, extra_aggs=extra_aggs)
+    return _pick(df, keys, order, last=False, extra_aggs=extra_aggs, require=require)
 
 
 def keep_last(df: DataFrame, keys: str | Sequence[str], order: Sequence[str] = LOAD_ORDER,
-              extra_aggs: Sequence[Column] = ()) -> DataFrame:
+              extra_aggs: Sequence[Column] = (), require: Sequence[str] = ()) -> DataFrame:
     """One row per key: the last by ``order`` (an upsert where the newest delivery wins)."""
     keys = [keys] if isinstance(keys, str) else list(keys)
-    return _pick(df, keys, order, last=True, extra_aggs=extra_aggs)
+    return _pick(df, keys, order, last=True, extra_aggs=extra_aggs, require=require)
 
 
 def dedupe_in_turn(df: DataFrame, first_key: str, second_key: str,
-                   order: Sequence[str] = LOAD_ORDER) -> DataFrame:
+                   order: Sequence[str] = LOAD_ORDER, require: Sequence[str] = ()) -> DataFrame:
     """First row per ``first_key``, then first survivor per ``second_key``."""
-    return keep_first(keep_first(df, first_key, order), second_key, order)
+    return keep_first(keep_first(df, first_key, order, require=require), second_key, order)
 
 
 def dedupe_jointly(df: DataFrame, first_key: str, second_key: str,
-                   order: Sequence[str] = LOAD_ORDER) -> DataFrame:
+                   order: Sequence[str] = LOAD_ORDER, require: Sequence[str] = ()) -> DataFrame:
     """Rows first among their ``first_key`` and also first among their ``second_key``.
 
     The second ranking orders by ``first_key`` and then by ``order``.  Both
@@ -62,10 +80,14 @@ def dedupe_jointly(df: DataFrame, first_key: str, second_key: str,
     second key the smallest ``(first_key, order)``; a row survives when it is
     both.  Only the per-key winners are joined, never the whole input twice.
     """
-    by_first = keep_first(df, first_key, order)
-    best = F.min(F.struct(F.col(first_key), *[F.col(c) for c in order])).alias("_best")
+    by_first = keep_first(df, first_key, order, require=require)
+    complete = F.lit(True)
+    for c in require:
+        complete = complete & F.col(c).isNotNull()
+    best = F.min(F.struct((~complete).alias(_VALID), F.col(first_key), *[F.col(c) for c in order])).alias("_best")
     by_second = (df.groupBy(second_key).agg(best)
-                 .select(F.col(second_key).alias("_k2"), "_best.*"))
+                 .filter(~F.col(f"_best.{_VALID}"))
+                 .select(F.col(second_key).alias("_k2"), *[F.col(f"_best.{c}") for c in (first_key, *order)]))
     by_second = by_second.toDF("_k2", *[f"_b_{c}" for c in (first_key, *order)])
     cond = [by_first[second_key] == by_second["_k2"], by_first[first_key] == by_second[f"_b_{first_key}"]]
     cond += [by_first[c].eqNullSafe(by_second[f"_b_{c}"]) for c in order]

@@ -14,7 +14,7 @@ from ..functions.rules import lenient_id, to_time
 from ..operators.dedupe import dedupe_in_turn, dedupe_jointly
 from ..sources.extracts import Bank
 from . import clean
-from .clean import CleanTables, first_transactions, typed_cards, with_card_limit
+from .clean import CARD_REQUIRED, CleanTables, first_transactions, typed_cards, with_card_limit
 from .conform import FinalTables
 from .views import daily_transaction_summary
 
@@ -157,9 +157,9 @@ def clean_conform_transaction_diff(clean_tx: DataFrame, final_tx: DataFrame) ->
 
 def card_dedupe_disagreements(card_rows: DataFrame) -> DataFrame:
     """Cards the in-turn dedupe keeps and the joint dedupe drops."""
-    typed = typed_cards(card_rows).dropna(subset=["id", "user_id", "card_number"])
-    in_turn = dedupe_in_turn(typed, "id", "card_number")
-    jointly = dedupe_jointly(typed, "id", "card_number").select("id", "file_id", "line_no")
+    typed = typed_cards(card_rows)
+    in_turn = dedupe_in_turn(typed, "id", "card_number", require=CARD_REQUIRED)
+    jointly = dedupe_jointly(typed, "id", "card_number", require=CARD_REQUIRED).select("id", "file_id", "line_no")
     dropped = in_turn.join(jointly, ["id", "file_id", "line_no"], "left_anti")
     return dropped.select("id", "card_number",
                           F.concat_ws(":", F.col("file_id").cast("string"), F.col("line_no").cast("string"))

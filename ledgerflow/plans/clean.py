@@ -36,6 +36,10 @@ LOGS_COLUMNS = ("id", "transaction_id", "log_message", "created_at", "log_level"
 REPORTS_COLUMNS = ("id", "report_type", "created_at", "total_transactions", "flagged_transactions",
                    "total_amount")
 PAYMENTS_COLUMNS = ("id", "from_card_id", "amount", "scheduled_date", "status")
+# Rows missing any of these are dropped before deduplication.
+CARD_REQUIRED = ("id", "user_id", "card_number")
+TRANSACTION_REQUIRED = ("id", "from_card_id", "created_at")
+PAYMENT_REQUIRED = ("id", "from_card_id", "scheduled_date")
 
 
 def _order_cols(df: DataFrame) -> list[str]:
@@ -82,8 +86,7 @@ def typed_cards(rows: DataFrame) -> DataFrame:
 
 def clean_cards(rows: DataFrame) -> DataFrame:
     """Cards with id, user and number; first per id, then first survivor per card number."""
-    typed = typed_cards(rows).dropna(subset=["id", "user_id", "card_number"])
-    return dedupe_in_turn(typed, "id", "card_number").select(*CARDS_COLUMNS)
+    return dedupe_in_turn(typed_cards(rows), "id", "card_number", require=CARD_REQUIRED).select(*CARDS_COLUMNS)
 
 
 def typed_transactions(rows: DataFrame) -> DataFrame:
@@ -122,8 +125,7 @@ def with_card_limit(tx: DataFrame, cards: DataFrame, card_column: str = "from_ca
 
 def first_transactions(rows: DataFrame) -> DataFrame:
     """Typed transactions with id, sender and time, first per id in load order (lineage kept)."""
-    typed = typed_transactions(rows).dropna(subset=["id", "from_card_id", "created_at"])
-    return keep_first(typed, "id")
+    return keep_first(typed_transactions(rows), "id", require=TRANSACTION_REQUIRED)
 
 
 def clean_transactions(rows: DataFrame, cards: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -176,8 +178,7 @@ def typed_payments(rows: DataFrame) -> DataFrame:
 
 def clean_scheduled_payments(rows: DataFrame) -> DataFrame:
     """Payments with id, card and date; the first delivered row per id wins."""
-    typed = typed_payments(rows).dropna(subset=["id", "from_card_id", "scheduled_date"])
-    return keep_first(typed, "id").select(*PAYMENTS_COLUMNS)
+    return keep_first(typed_payments(rows), "id", require=PAYMENT_REQUIRED).select(*PAYMENTS_COLUMNS)
 
 
 def decoded_reports(bank: Bank) -> DataFrame:

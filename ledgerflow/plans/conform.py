@@ -64,8 +64,8 @@ def conform_users(rows: DataFrame) -> DataFrame:
         looks_like_email("email").alias("IsEmailValid"),
         looks_like_phone("phone_number").alias("IsPhoneValid"),
         *_order(stg),
-    ).filter(F.col("UserID").isNotNull())
-    return keep_first(typed, "UserID").select(*USERS_COLUMNS)
+    )
+    return keep_first(typed, "UserID", require=["UserID"]).select(*USERS_COLUMNS)
 
 
 def conform_cards(rows: DataFrame) -> DataFrame:
@@ -81,8 +81,9 @@ def conform_cards(rows: DataFrame) -> DataFrame:
         number_or_zero("limit_amount").alias("CreditLimit"),
         cut(trim_spaces(F.lower("status")), CODE_WIDTH).alias("CardStatus"),
         *_order(stg),
-    ).dropna(subset=["CardID", "UserID", "CardNumber"])
-    return dedupe_jointly(typed, "CardID", "CardNumber").select(*CARDS_COLUMNS)
+    )
+    required = ["CardID", "UserID", "CardNumber"]
+    return dedupe_jointly(typed, "CardID", "CardNumber", require=required).select(*CARDS_COLUMNS)
 
 
 def conform_transactions(rows: DataFrame, cards: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -101,8 +102,8 @@ def conform_transactions(rows: DataFrame, cards: DataFrame, threshold: float = D
         to_time("created_at").alias("TransactionTimestamp"),
         trim_spaces("transaction_type").alias("TransactionType"),
         *_order(stg),
-    ).dropna(subset=["TransactionID", "TransactionAmount", "TransactionTimestamp"])
-    first = keep_first(typed, "TransactionID")
+    )
+    first = keep_first(typed, "TransactionID", require=["TransactionID", "TransactionAmount", "TransactionTimestamp"])
     limits = cards.select(F.col("CardID").alias("_card_id"), F.col("CreditLimit").alias("_limit"))
     joined = first.join(limits, first["FromCardID"] == limits["_card_id"], "left")
     limit = F.coalesce(F.col("_limit"), F.lit(0.0))
@@ -126,8 +127,8 @@ def conform_logs(rows: DataFrame) -> DataFrame:
         to_time("created_at").alias("LogTimestamp"),
         F.col("log_level").alias("LogLevel"),
         *_order(stg),
-    ).filter(F.col("LogEntryID").isNotNull())
-    return keep_first(typed, "LogEntryID").select(*LOGS_COLUMNS)
+    )
+    return keep_first(typed, "LogEntryID", require=["LogEntryID"]).select(*LOGS_COLUMNS)
 
 
 class FinalTables:

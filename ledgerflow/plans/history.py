@@ -23,8 +23,8 @@ from .views import BLOCKED_STATUSES, DEFAULT_AS_OF, as_of_literal
 
 def latest_card_state(card_rows: DataFrame) -> DataFrame:
     """Current state of every card: its last delivered row, and how many rows it had."""
-    typed = typed_cards(card_rows).filter(F.col("id").isNotNull())
-    latest = keep_last(typed, "id", extra_aggs=[F.count(F.lit(1)).alias("versions")])
+    latest = keep_last(typed_cards(card_rows), "id", extra_aggs=[F.count(F.lit(1)).alias("versions")],
+                       require=["id"])
     return latest.select("id", "user_id", "card_number", "balance", "limit_amount", "status", "card_type",
                          F.col("file_id").alias("updated_file_id"), "versions")
 
@@ -35,9 +35,9 @@ def latest_transaction_status(tx_rows: DataFrame) -> DataFrame:
     ``changed`` compares statuses with nulls equal: the smallest and largest
     non-null status differ, or the id has both null and non-null statuses.
     """
-    typed = typed_transactions(tx_rows).filter(F.col("id").isNotNull())
+    typed = typed_transactions(tx_rows)
     status = F.col("status")
-    latest = keep_last(typed, "id", extra_aggs=[
+    latest = keep_last(typed, "id", require=["id"], extra_aggs=[
         F.count(F.lit(1)).alias("versions"),
         F.min_by(status, load_order()).alias("first_status"),
         F.min(status).alias("_lo"), F.max(status).alias("_hi"),
@@ -73,8 +73,8 @@ def card_status_history(card_rows: DataFrame) -> DataFrame:
 
 def latest_payment_state(payment_rows: DataFrame) -> DataFrame:
     """Last delivered row per payment (card from ``from_card_id`` or else ``card_id``)."""
-    typed = typed_payments(payment_rows).filter(F.col("id").isNotNull())
-    return keep_last(typed, "id").select("id", "from_card_id", "amount", "scheduled_date", "status")
+    return keep_last(typed_payments(payment_rows), "id", require=["id"]).select(
+        "id", "from_card_id", "amount", "scheduled_date", "status")
 
 
 def scheduled_payments_due(payment_rows: DataFrame, card_rows: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -33,9 +33,29 @@ ARRIVED = "_arrived_at"
 LOAD_ORDER = (ARRIVED, "file_id", "line_no")
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A stored table ``<root>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
+def read_table(spark: SparkSession, root: str, name: str, spread_rows: bool = True) -> DataFrame:
+    """A stored table ``<root>/<name>.parquet``, spread over the session's cores unless asked not to."""
+    df = spark.read.parquet(os.path.join(root, f"{name}.parquet"))
+    return spread(df) if spread_rows else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when its files give fewer splits than that.
+
+    A Parquet file is split by row group, so a file written as one large row
+    group is read by a single task and every narrow step after it (the text
+    parsing, the map-side half of each aggregation) runs on one core.  When
+    the scan has fewer partitions than the default parallelism, the rows are
+    redistributed by a hash of their delivery position (deterministic on
+    retry, unlike round-robin, and needing no sort); a scan of many files
+    already has more splits than cores and is left alone, so at scale this
+    adds no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    position = [c for c in ("file_id", "line_no") if c in df.columns]
+    return df.repartition(target, *position) if position else df.repartition(target)
 
 
 def business_columns(df: DataFrame) -> list[str]:
@@ -52,15 +72,17 @@ def failed_files(rows: DataFrame) -> DataFrame:
     return rows.filter(F.col("extra").isNotNull()).select("file_id").distinct()
 
 
-def usable_rows(rows: DataFrame, landing: DataFrame) -> DataFrame:
+def usable_rows(rows: DataFrame, landing: DataFrame, lineage: DataFrame | None = None) -> DataFrame:
     """Rows of files that parse, with the arrival time of their file attached.
 
-    The failed-file set and the manifest are both one row per file; adaptive
-    execution broadcasts them when their measured size allows, and falls back
-    to a shuffle join otherwise.
+    ``lineage`` is where failed files are looked up (by default ``rows``
+    itself); passing the unspread scan keeps that narrow check off the
+    shuffle that spreads the rows.  The failed-file set and the manifest are
+    both one row per file; adaptive execution broadcasts them when their
+    measured size allows, and falls back to a shuffle join otherwise.
     """
     if "extra" in rows.columns:
-        rows = rows.join(failed_files(rows), "file_id", "left_anti")
+        rows = rows.join(failed_files(rows if lineage is None else lineage), "file_id", "left_anti")
     arrivals = landing.select("file_id", F.col("arrived_at").cast("timestamp_ntz").alias(ARRIVED))
     return rows.join(arrivals, "file_id", "left")
 
@@ -82,19 +104,20 @@ class Bank:
         self.spark = spark
         self.root = root
 
-    def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+    def table(self, name: str, spread_rows: bool = True) -> DataFrame:
+        return read_table(self.spark, self.root, name, spread_rows)
 
     @property
     def landing(self) -> DataFrame:
-        return self.table("landing_files")
+        return self.table("landing_files", spread_rows=False)
 
     @property
     def column_map(self) -> DataFrame:
-        return self.table("column_map")
+        return self.table("column_map", spread_rows=False)
 
     def raw(self, logical: str) -> DataFrame:
         return self.table(EXTRACT_TABLES[logical])
 
     def usable(self, logical: str) -> DataFrame:
-        return usable_rows(self.raw(logical), self.landing)
+        lineage = self.table(EXTRACT_TABLES[logical], spread_rows=False)
+        return usable_rows(self.raw(logical), self.landing, lineage)
