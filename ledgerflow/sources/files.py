@@ -9,6 +9,7 @@ file per partition in parallel; nothing is funnelled through one task.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, FloatType, StringType, StructField, StructType, TimestampNTZType, TimestampType
@@ -86,13 +87,16 @@ def write_csv_layer(df: DataFrame, path: str, time_format: str = MICROS_FORMAT,
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """A CSV layer read back with every field as text.
+    """A CSV layer read back with every field as text; empty when none was ever written.
 
     ``multiLine`` lets quoted values span lines; a file is then read by one
     task, and the layer's many part files keep the read parallel.
     """
     schema = StructType([StructField(c, StringType()) for c in columns])
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    try:
+        return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
 def archive_rows(df: DataFrame, path: str) -> None:

@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -37,15 +38,30 @@ DEDUPE_COLUMNS = ("id", "from_card_id", "amount", "status", "created_at", "excee
                   "exceeds_card_limit")
 ALERT_COLUMNS = ("id", "from_card_id", "amount", "card_limit", "created_at", "reason")
 DEFAULT_FILES_PER_TRIGGER = 8
+# Schemas of the outputs, for reading them before any batch produced rows.
+TRANSACTIONS_SCHEMA = ("id bigint, from_card_id bigint, amount double, status string, created_at timestamp_ntz, "
+                       "exceeds_transaction_threshold boolean, exceeds_card_limit boolean, card_limit double, "
+                       "batch_id bigint")
+ALERTS_SCHEMA = ("id bigint, from_card_id bigint, amount double, card_limit double, created_at timestamp_ntz, "
+                 "reason string, batch_id bigint")
+DAILY_SCHEMA = "day date, total bigint, amount double, completed bigint, failed bigint, other bigint, batch_id bigint"
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except Exception:
+    except AnalysisException:
         return None
 
 
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """An output folder read with its declared schema; empty before its first write."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def _write_batch(df: DataFrame, path: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(path))
@@ -83,15 +99,14 @@ class TransactionStream:
         rows = batch.persist()
         try:
             first = first_transactions(usable_rows(rows, self.manifest))
-            emitted = _read_or_none(spark, self.path("transactions"))
-            if emitted is not None:
-                earlier = emitted.filter(F.col("batch_id") != batch_id).select("id")
-                first = first.join(earlier, "id", "left_anti")
+            emitted = _read(spark, self.path("transactions"), TRANSACTIONS_SCHEMA)
+            earlier = emitted.filter(F.col("batch_id") != batch_id).select("id")
+            first = first.join(earlier, "id", "left_anti")
             cards = spark.read.parquet(self.cards_path)
             flagged = with_card_limit(first, cards, threshold=self.threshold)
             new = flagged.select(*DEDUPE_COLUMNS, "card_limit", F.lit(batch_id).alias("batch_id"))
             _write_batch(new, self.path("transactions"))
-            written = spark.read.parquet(self.path("transactions")).filter(F.col("batch_id") == batch_id)
+            written = _read(spark, self.path("transactions"), TRANSACTIONS_SCHEMA).filter(F.col("batch_id") == batch_id)
             alerts = written.filter(F.col("exceeds_transaction_threshold") | F.col("exceeds_card_limit")).select(
                 "id", "from_card_id", "amount", "card_limit", "created_at",
                 F.when(F.col("exceeds_card_limit"), "over_limit").otherwise("over_threshold").alias("reason"),
@@ -114,14 +129,17 @@ class TransactionStream:
                  .trigger(availableNow=True).start())
         query.awaitTermination()
 
+    def _output(self, name: str, schema: str) -> DataFrame:
+        return _read(self.spark, self.path(name), schema)
+
     def transactions(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("transactions")).select(*DEDUPE_COLUMNS)
+        return self._output("transactions", TRANSACTIONS_SCHEMA).select(*DEDUPE_COLUMNS)
 
     def alerts(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("alerts")).select(*ALERT_COLUMNS)
+        return self._output("alerts", ALERTS_SCHEMA).select(*ALERT_COLUMNS)
 
     def daily_summary(self) -> DataFrame:
-        partials = self.spark.read.parquet(self.path("daily"))
+        partials = self._output("daily", DAILY_SCHEMA)
         return partials.groupBy("day").agg(*[F.sum(c).alias(c) for c in ("total", "amount", "completed",
                                                                             "failed", "other")]).select(
             "day", F.col("total").cast("bigint"), "amount", F.col("completed").cast("bigint"),
