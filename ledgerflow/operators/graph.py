@@ -1,7 +1,7 @@
 """Graph algorithms over the card-to-card transfer network, as iterated DataFrame joins.
 
 Both algorithms run a loop of join-and-aggregate rounds.  Each round's state
-is one row per card, checkpointed to the shared checkpoint directory so the
+is one row per card, written to the shared folder and read back, so the
 lineage (and a lost executor's recomputation) never spans more than one round.
 The loop count is bounded by the graph, not by the rows: label propagation
 with pointer jumping needs a few rounds per doubling of the diameter, and the
@@ -13,12 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ensure_checkpoint_dir
+from ..session import materialize
 
 
 def _persist_round(df: DataFrame) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df, "graph_round")
 
 
 def undirected_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:

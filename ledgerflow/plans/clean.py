@@ -21,6 +21,7 @@ from ..functions.rules import (
 )
 from ..operators.dedupe import dedupe_in_turn, keep_first
 from ..sources.column_map import column_map_entries, decode_by_suffix, table_codes
+from ..session import materialize
 from ..sources.extracts import LOAD_ORDER, Bank
 
 # Amounts strictly above this are flagged as large transactions.
@@ -188,35 +189,51 @@ def decoded_reports(bank: Bank) -> DataFrame:
 
 
 class CleanTables:
-    """The six clean tables of one storage root, each a lazy plan."""
+    """The six clean tables of one storage root.
 
-    def __init__(self, bank: Bank, threshold: float = DEFAULT_THRESHOLD):
+    By default each table is a lazy plan.  With ``materialized=True`` each
+    table is written once under the shared folder on first use and read back
+    afterwards, for jobs that read the same clean table several times.
+    """
+
+    def __init__(self, bank: Bank, threshold: float = DEFAULT_THRESHOLD, materialized: bool = False):
         self.bank = bank
         self.threshold = threshold
+        self.materialized = materialized
+        self._written: dict[str, DataFrame] = {}
+
+    def _table(self, name: str, build) -> DataFrame:
+        if not self.materialized:
+            return build()
+        if name not in self._written:
+            self._written[name] = materialize(build(), f"clean_{name}")
+        return self._written[name]
 
     @property
     def users(self) -> DataFrame:
-        return clean_users(self.bank.usable("users"))
+        return self._table("users", lambda: clean_users(self.bank.usable("users")))
 
     @property
     def cards(self) -> DataFrame:
-        return clean_cards(self.bank.usable("cards"))
+        return self._table("cards", lambda: clean_cards(self.bank.usable("cards")))
 
     @property
     def transactions(self) -> DataFrame:
-        return clean_transactions(self.bank.usable("transactions"), self.cards, self.threshold)
+        return self._table("transactions", lambda: clean_transactions(
+            self.bank.usable("transactions"), self.cards, self.threshold))
 
     @property
     def logs(self) -> DataFrame:
-        return clean_logs(self.bank.usable("logs"))
+        return self._table("logs", lambda: clean_logs(self.bank.usable("logs")))
 
     @property
     def reports(self) -> DataFrame:
-        return clean_reports(decoded_reports(self.bank))
+        return self._table("reports", lambda: clean_reports(decoded_reports(self.bank)))
 
     @property
     def scheduled_payments(self) -> DataFrame:
-        return clean_scheduled_payments(self.bank.usable("scheduled_payments"))
+        return self._table("scheduled_payments", lambda: clean_scheduled_payments(
+            self.bank.usable("scheduled_payments")))
 
 
 def clean_users_query(spark: SparkSession, root: str) -> DataFrame:

@@ -20,6 +20,7 @@ from ..functions.rules import (
     to_number, to_time, trim_spaces,
 )
 from ..operators.dedupe import dedupe_jointly, keep_first
+from ..session import materialize
 from ..sources.extracts import LOAD_ORDER, Bank
 from .clean import DEFAULT_THRESHOLD
 
@@ -132,27 +133,41 @@ def conform_logs(rows: DataFrame) -> DataFrame:
 
 
 class FinalTables:
-    """The four conformed final tables of one storage root, each a lazy plan."""
+    """The four conformed final tables of one storage root.
 
-    def __init__(self, bank: Bank, threshold: float = DEFAULT_THRESHOLD):
+    Lazy plans by default; with ``materialized=True`` each is written once
+    under the shared folder on first use and read back afterwards.
+    """
+
+    def __init__(self, bank: Bank, threshold: float = DEFAULT_THRESHOLD, materialized: bool = False):
         self.bank = bank
         self.threshold = threshold
+        self.materialized = materialized
+        self._written: dict[str, DataFrame] = {}
+
+    def _table(self, name: str, build) -> DataFrame:
+        if not self.materialized:
+            return build()
+        if name not in self._written:
+            self._written[name] = materialize(build(), f"final_{name}")
+        return self._written[name]
 
     @property
     def users(self) -> DataFrame:
-        return conform_users(self.bank.usable("users"))
+        return self._table("users", lambda: conform_users(self.bank.usable("users")))
 
     @property
     def cards(self) -> DataFrame:
-        return conform_cards(self.bank.usable("cards"))
+        return self._table("cards", lambda: conform_cards(self.bank.usable("cards")))
 
     @property
     def transactions(self) -> DataFrame:
-        return conform_transactions(self.bank.usable("transactions"), self.cards, self.threshold)
+        return self._table("transactions", lambda: conform_transactions(
+            self.bank.usable("transactions"), self.cards, self.threshold))
 
     @property
     def logs(self) -> DataFrame:
-        return conform_logs(self.bank.usable("logs"))
+        return self._table("logs", lambda: conform_logs(self.bank.usable("logs")))
 
 
 def conform_users_query(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -70,3 +70,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     spark.sparkContext.setCheckpointDir(os.path.join(shared_root(spark), "checkpoints"))
     return spark.sparkContext.getCheckpointDir()
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and read it back.
+
+    Used where several consumers read the same derived table: each use would
+    otherwise recompute it (every use prunes columns differently, so Spark
+    cannot share the work), and the written copy also cuts the lineage, so a
+    lost executor recomputes from here rather than from the raw extracts.
+    """
+    spark = df.sparkSession
+    path = shared_dir(spark, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

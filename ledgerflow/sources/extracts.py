@@ -97,15 +97,25 @@ class Bank:
 
     ``raw(name)`` is a table as delivered and ``usable(name)`` its rows of
     parseable files in load order; both are lazy, so every query plans its own
-    scan with its own column pruning and filter push-down.
+    scan with its own column pruning and filter push-down.  Each stored table
+    is opened once per instance: opening lists its files and reads their
+    footers, which a query touching the same table many times should not
+    repeat.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._opened: dict[tuple[str, bool], DataFrame] = {}
 
     def table(self, name: str, spread_rows: bool = True) -> DataFrame:
-        return read_table(self.spark, self.root, name, spread_rows)
+        key = (name, spread_rows)
+        if key not in self._opened:
+            if spread_rows:
+                self._opened[key] = spread(self.table(name, spread_rows=False))
+            else:
+                self._opened[key] = read_table(self.spark, self.root, name, spread_rows=False)
+        return self._opened[key]
 
     @property
     def landing(self) -> DataFrame:
