@@ -9,7 +9,7 @@ columns is bounded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAP_COLUMNS = ("table_id", "table_name", "file_name", "code", "column_name", "header")
@@ -55,3 +55,24 @@ def decode_by_key(df: DataFrame, codes: dict[str, tuple[str, str]]) -> DataFrame
     by_header = {header: name for header, name in codes.values()}
     names = [by_header.get(c, c).strip() for c in df.columns]
     return df.toDF(*names)
+
+
+# Shape of one table entry of the JSON column map.
+ENTRY_SCHEMA = "struct<table:string,file:string,columns:map<string,string>>"
+
+
+def read_column_map(spark: SparkSession, path: str) -> DataFrame:
+    """The loader's JSON column map as rows of (table_id, table_name, file_name, code, column_name).
+
+    The map is one JSON object keyed by table id; each value names the table,
+    its file and its coded columns.  The object is parsed in two steps, keys
+    first and each entry second, so one malformed entry (a bare string, an
+    entry without columns) drops only itself.  A document that is not a JSON
+    object yields no rows.
+    """
+    whole = spark.read.text(path, wholetext=True)
+    entries = whole.select(F.explode(F.from_json("value", "map<string,string>")).alias("table_id", "_entry"))
+    parsed = entries.select("table_id", F.from_json("_entry", ENTRY_SCHEMA).alias("e"))
+    columns = parsed.select("table_id", F.col("e.table").alias("table_name"), F.col("e.file").alias("file_name"),
+                            F.explode_outer("e.columns").alias("code", "column_name"))
+    return columns.filter(F.col("table_name").isNotNull())
