@@ -1,8 +1,8 @@
-"""The parsing rules as DuckDB SQL expressions, for reference queries in tests.
+"""The parsing rules as DuckDB SQL expressions, for cross-check queries in tests.
 
 Each builder takes a SQL expression and returns a SQL expression.  They are
 written independently of the Spark rules (different casts, window-based
-deduplication in the queries that use them), so a reference query built from
+deduplication in the queries that use them), so a cross-check query built from
 them is a real second opinion on a Spark result.
 """
 

@@ -208,7 +208,7 @@ def card_dedupe_disagreements_query(spark: SparkSession, root: str) -> DataFrame
     return card_dedupe_disagreements(Bank(spark, root).usable("cards"))
 
 
-# Reference SQL (DuckDB).
+# Cross-check SQL (DuckDB).
 CARD_LIMIT_LOOKUP_SQL = f"""
 SELECT t.id, t.from_card_id, coalesce(c.limit_amount, 0.0) AS card_limit, c.id IS NOT NULL AS matched
 FROM ({clean.CLEAN_TRANSACTIONS_SQL}) t LEFT JOIN ({clean.CLEAN_CARDS_SQL}) c ON c.id = t.from_card_id

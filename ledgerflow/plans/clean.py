@@ -260,7 +260,7 @@ def clean_scheduled_payments_query(spark: SparkSession, root: str) -> DataFrame:
     return CleanTables(Bank(spark, root)).scheduled_payments
 
 
-# Reference SQL (DuckDB) for the clean tables, over the stored tables as views.
+# Cross-check SQL (DuckDB) for the clean tables, over the stored tables as views.
 # Deduplication here uses row_number windows, independently of the aggregate
 # picks above.
 _q = duckdb_sql

@@ -186,7 +186,7 @@ def conform_logs_query(spark: SparkSession, root: str) -> DataFrame:
     return FinalTables(Bank(spark, root)).logs
 
 
-# Reference SQL (DuckDB) for the final Cards table, which the joint rule fully determines.
+# Cross-check SQL (DuckDB) for the final Cards table, which the joint rule fully determines.
 # Exact copies (same file and line) are collapsed first, so the two rankings
 # cannot each pick a different copy and drop the card.
 CONFORM_CARDS_SQL = f"""

@@ -147,7 +147,7 @@ def blocked_card_activity_query(spark: SparkSession, root: str) -> DataFrame:
     return blocked_card_activity(CleanTables(bank).transactions, card_status_history(bank.usable("cards")))
 
 
-# Reference SQL (DuckDB), with as_of 2025-07-01.
+# Cross-check SQL (DuckDB), with as_of 2025-07-01.
 _LAST = "arrived_at DESC, file_id DESC, line_no DESC"
 _FIRST = "arrived_at, file_id, line_no"
 

@@ -1,7 +1,7 @@
 """Rule tables: every distinct raw spelling next to what each rule makes of it.
 
 These make the parsing rules auditable on real data: one row per distinct
-raw text, so a reviewer of the data sees at once which spellings are accepted,
+raw text, so an analyst sees at once which spellings are accepted,
 rejected or read differently by the lenient and strict rules.  Distinct values
 are found by aggregation, which combines map-side.
 """
@@ -117,7 +117,7 @@ def decode_reports_by_key_query(spark: SparkSession, root: str) -> DataFrame:
     return decode_by_key(bank.raw("reports"), _reports_codes(bank))
 
 
-# Reference SQL (DuckDB) for the rule tables, over the stored tables as views.
+# Cross-check SQL (DuckDB) for the rule tables, over the stored tables as views.
 _q = duckdb_sql
 
 ID_PARSE_RULES_SQL = f"""

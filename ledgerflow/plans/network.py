@@ -37,7 +37,7 @@ def flagged_funds_reach_query(spark: SparkSession, root: str, max_hops: int = DE
     return flagged_funds_reach(CleanTables(Bank(spark, root)).transactions, max_hops)
 
 
-# Reference SQL (DuckDB): brute-force walks over the clean transactions.
+# Cross-check SQL (DuckDB): brute-force walks over the clean transactions.
 FLAGGED_FUNDS_REACH_SQL = f"""
 WITH RECURSIVE tx AS ({clean.CLEAN_TRANSACTIONS_SQL}),
 seeds AS (SELECT DISTINCT from_card_id AS node FROM tx

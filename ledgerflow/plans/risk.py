@@ -9,7 +9,7 @@ the global mean with the empirical-Bayes weight (a pseudo-count equal to the
 within-card variance over the variance between card means, so shrinkage is
 slight when cards differ a lot); the spread is shrunk toward the typical
 spread of a card around its own mean, worth ``prior_weight``
-pseudo-transactions.  Cards with no history at all are judged against the
+pseudo-transactions.  Cards with no history at all are compared with the
 global distribution.
 
 Every clean transaction is then scored by how many standard deviations its

@@ -3,7 +3,10 @@
 The jobs are written for a large cluster: adaptive execution re-plans joins at
 run time (broadcasting a side only when its measured size is under
 ``spark.sql.autoBroadcastJoinThreshold``), splits skewed join partitions and
-coalesces small shuffle partitions.  Times are wall-clock values without a
+coalesces small shuffle partitions toward 128 MB each.  On a cluster, set
+``spark.sql.shuffle.partitions`` high (thousands) and let coalescing shrink
+it; the default of 200 would make each partition of a 100 TB shuffle far
+too large to fit in memory.  Times are wall-clock values without a
 zone, so the session zone is pinned to UTC to keep ``timestamp`` columns from
 landing tables stable.
 """
@@ -19,6 +22,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
