@@ -60,6 +60,17 @@ def committed_rows(spark: SparkSession, state_dir: str) -> DataFrame | None:
     return rows.join(runs, "run", "left_semi")
 
 
+def already_kept(kept_ids: DataFrame, new_ids: DataFrame) -> DataFrame:
+    """The new ids that an earlier run already kept.
+
+    The kept ids grow with every run while a run's new ids are few, so the
+    history is first cut down by a semi-join against the new ids (whose side
+    is small enough to broadcast once measured) and only that small result
+    meets the new rows, instead of shuffling the whole history each run.
+    """
+    return kept_ids.join(new_ids.distinct(), "id", "left_semi")
+
+
 def apply_new_files(bank: Bank, state_dir: str, arrived_by=None, commit: bool = True) -> int:
     """Apply every transaction file that arrived (by ``arrived_by``) and is not yet committed.
 
@@ -82,7 +93,7 @@ def apply_new_files(bank: Bank, state_dir: str, arrived_by=None, commit: bool =
     first = first_transactions(usable_rows(rows, bank.landing))
     previous = committed_rows(spark, state_dir)
     if previous is not None:
-        first = first.join(previous.select("id"), "id", "left_anti")
+        first = first.join(already_kept(previous.select("id"), first.select("id")), "id", "left_anti")
     first.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(_rows_dir(state_dir))
     if not commit:
         return 0

@@ -17,7 +17,8 @@ Writing with dynamic partition overwrite keyed by batch id makes a replayed
 batch (after a failure between the write and the offset commit) replace its
 own earlier output instead of adding to it, so restarts neither repeat nor
 lose a transaction.  The set of emitted ids is the ``transactions`` output
-itself; a hash join against its id column is the merge step.  The daily
+itself: it is first cut down to the batch's ids by a semi-join (the batch
+side is small), so a batch never shuffles the whole history.  The daily
 summary is the sum of the per-batch partials, which never need correcting
 because a transaction is emitted exactly once.
 """
@@ -101,7 +102,8 @@ class TransactionStream:
             first = first_transactions(usable_rows(rows, self.manifest))
             emitted = _read(spark, self.path("transactions"), TRANSACTIONS_SCHEMA)
             earlier = emitted.filter(F.col("batch_id") != batch_id).select("id")
-            first = first.join(earlier, "id", "left_anti")
+            seen = earlier.join(first.select("id").distinct(), "id", "left_semi")
+            first = first.join(seen, "id", "left_anti")
             cards = spark.read.parquet(self.cards_path)
             flagged = with_card_limit(first, cards, threshold=self.threshold)
             new = flagged.select(*DEDUPE_COLUMNS, "card_limit", F.lit(batch_id).alias("batch_id"))
