@@ -10,6 +10,8 @@ reach search stops at ``max_hops``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,19 +76,20 @@ def reach(seeds: DataFrame, edges: DataFrame, max_hops: int, src: str = "src", d
         F.col(src).alias("node"), F.col(dst).alias("_next")).distinct()
     links = _persist_round(links)
     frontier = _persist_round(seeds.select(F.col("node"), F.col("node").alias("nearest_seed")).distinct())
+    # Found and visited nodes are unions of frames already written, so their
+    # lineage stays as short as the hop count; only each hop's step and
+    # frontier are written.
     visited = frontier.select("node")
-    found = None
+    listed = None
+    found = []
     for hop in range(1, max_hops + 1):
-        step = (frontier.join(links, "node").groupBy(F.col("_next").alias("node"))
-                .agg(F.min("nearest_seed").alias("nearest_seed")))
-        step = _persist_round(step)
-        listed = found.select("node") if found is not None else None
+        step = _persist_round(frontier.join(links, "node").groupBy(F.col("_next").alias("node"))
+                              .agg(F.min("nearest_seed").alias("nearest_seed")))
         new_rows = step if listed is None else step.join(listed, "node", "left_anti")
-        new_rows = new_rows.select("node", F.lit(hop).alias("hops"), "nearest_seed")
-        found = new_rows if found is None else found.unionByName(new_rows)
-        found = _persist_round(found)
+        found.append(new_rows.select("node", F.lit(hop).alias("hops"), "nearest_seed"))
+        listed = step.select("node") if listed is None else listed.unionByName(step.select("node"))
         frontier = _persist_round(step.join(visited, "node", "left_anti"))
-        visited = _persist_round(visited.unionByName(frontier.select("node")))
-        if frontier.limit(1).count() == 0 and hop < max_hops:
+        visited = visited.unionByName(frontier.select("node"))
+        if hop < max_hops and frontier.isEmpty():
             break
-    return found
+    return reduce(lambda a, b: a.unionByName(b), found)

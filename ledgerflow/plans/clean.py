@@ -191,19 +191,22 @@ def decoded_reports(bank: Bank) -> DataFrame:
 class CleanTables:
     """The six clean tables of one storage root.
 
-    By default each table is a lazy plan.  With ``materialized=True`` each
-    table is written once under the shared folder on first use and read back
-    afterwards, for jobs that read the same clean table several times.
+    By default each table is a lazy plan.  With ``materialized=True`` (or a
+    set of table names) each such table is written once under the shared
+    folder on first use and read back afterwards, for jobs that read the same
+    clean table several times.
     """
 
-    def __init__(self, bank: Bank, threshold: float = DEFAULT_THRESHOLD, materialized: bool = False):
+    def __init__(self, bank: Bank, threshold: float = DEFAULT_THRESHOLD,
+                 materialized: bool | frozenset[str] = False):
         self.bank = bank
         self.threshold = threshold
         self.materialized = materialized
         self._written: dict[str, DataFrame] = {}
 
     def _table(self, name: str, build) -> DataFrame:
-        if not self.materialized:
+        wanted = self.materialized if isinstance(self.materialized, bool) else name in self.materialized
+        if not wanted:
             return build()
         if name not in self._written:
             self._written[name] = materialize(build(), f"clean_{name}")

@@ -146,7 +146,9 @@ def register_views(spark: SparkSession, users: DataFrame, cards: DataFrame, tx:
 
 
 def _final(spark: SparkSession, root: str) -> FinalTables:
-    return FinalTables(Bank(spark, root))
+    # Cards feed both the limit lookup of the transactions and the views' own
+    # card lookups, so they are written once rather than built twice.
+    return FinalTables(Bank(spark, root), materialized=frozenset({"cards"}))
 
 
 def fraudulent_transactions_query(spark: SparkSession, root: str) -> DataFrame:
