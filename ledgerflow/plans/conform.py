@@ -210,3 +210,61 @@ FROM (SELECT DISTINCT * FROM t) t WHERE CardID IS NOT NULL AND UserID IS NOT NUL
 QUALIFY row_number() OVER (PARTITION BY CardID ORDER BY arrived_at, file_id, line_no) = 1
     AND row_number() OVER (PARTITION BY CardNumber ORDER BY CardID, arrived_at, file_id, line_no) = 1
 """
+
+# Cross-check SQL (DuckDB) for the other final tables.  Where several rows of
+# one id differ, these take the first in load order, as the Spark code does;
+# any row of the id would be an equally valid pick.
+_Q = duckdb_sql
+
+
+def _staged(table: str, columns: tuple[str, ...]) -> str:
+    return (f"SELECT {', '.join(f'nullif({c}, {chr(39)}{chr(39)}) AS {c}' for c in columns)}, arrived_at, file_id, "
+            f"line_no FROM {_Q.usable(table)} u")
+
+
+CONFORM_USERS_SQL = f"""
+WITH s AS ({_staged('bank_users', ('id', 'name', 'phone_number', 'email', 'created_at', 'last_active_at', 'is_vip',
+                                   'total_balance'))}),
+t AS (
+  SELECT {_Q.strict_id('id')} AS UserID, trim(name, ' ') AS FullName, trim(left(phone_number, 50), ' ') AS PhoneNumber,
+         trim(lower(email), ' ') AS EmailAddress, {_Q.time('created_at')} AS RegistrationDate,
+         {_Q.time('last_active_at')} AS LastActivityDate, {_Q.strict_flag('is_vip')} AS IsVIP,
+         {_Q.number_or_zero('total_balance')} AS TotalBalance, {_Q.email_loose('email')} AS IsEmailValid,
+         {_Q.phone_loose('phone_number')} AS IsPhoneValid, arrived_at, file_id, line_no
+  FROM s)
+SELECT UserID, FullName, PhoneNumber, EmailAddress, RegistrationDate, LastActivityDate, IsVIP, TotalBalance,
+       IsEmailValid, IsPhoneValid
+FROM t WHERE UserID IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY UserID ORDER BY arrived_at, file_id, line_no) = 1
+"""
+
+CONFORM_TRANSACTIONS_SQL = f"""
+WITH s AS ({_staged('card_txns', ('id', 'from_card_id', 'to_card_id', 'amount', 'status', 'created_at',
+                                  'transaction_type'))}),
+t AS (
+  SELECT {_Q.strict_id('id')} AS TransactionID, {_Q.strict_id('from_card_id')} AS FromCardID,
+         {_Q.strict_id('to_card_id')} AS ToCardID, {_Q.number('amount')} AS TransactionAmount,
+         trim(lower(left(status, 50)), ' ') AS TransactionStatus, {_Q.time('created_at')} AS TransactionTimestamp,
+         trim(transaction_type, ' ') AS TransactionType, arrived_at, file_id, line_no
+  FROM s),
+f AS (SELECT * FROM t WHERE TransactionID IS NOT NULL AND TransactionAmount IS NOT NULL
+                            AND TransactionTimestamp IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY TransactionID ORDER BY arrived_at, file_id, line_no) = 1),
+c AS ({CONFORM_CARDS_SQL})
+SELECT f.TransactionID, f.FromCardID, f.ToCardID, f.TransactionAmount, f.TransactionStatus, f.TransactionTimestamp,
+       f.TransactionType, f.TransactionAmount > 15000 AS ExceedsTransactionThreshold,
+       f.TransactionAmount > coalesce(c.CreditLimit, 0) AND coalesce(c.CreditLimit, 0) > 0 AS ExceedsCardLimit,
+       coalesce(c.CreditLimit, 0.0) AS CardLimitCompared
+FROM f LEFT JOIN c ON c.CardID = f.FromCardID
+"""
+
+CONFORM_LOGS_SQL = f"""
+WITH s AS ({_staged('txn_logs', ('id', 'transaction_id', 'log_message', 'created_at', 'log_level'))})
+SELECT LogEntryID, RelatedTransactionID, Message, LogTimestamp, LogLevel FROM (
+  SELECT {_Q.strict_id('id')} AS LogEntryID, {_Q.strict_id('transaction_id')} AS RelatedTransactionID,
+         log_message AS Message, {_Q.time('created_at')} AS LogTimestamp, log_level AS LogLevel,
+         arrived_at, file_id, line_no
+  FROM s)
+WHERE LogEntryID IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY LogEntryID ORDER BY arrived_at, file_id, line_no) = 1
+"""

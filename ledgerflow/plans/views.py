@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.extracts import Bank
+from . import conform
 from .conform import FinalTables
 
 # Statuses that make a card count as blocked.
@@ -178,3 +179,73 @@ def users_with_card_status_query(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_transaction_summary_query(spark: SparkSession, root: str) -> DataFrame:
     return daily_transaction_summary(_final(spark, root).transactions)
+
+
+# Cross-check SQL (DuckDB) over the final tables, with as_of 2025-07-01.  The
+# final tables' picks among differing rows follow the Spark code's (first in
+# load order).
+_FINAL_CTES = (f"users AS ({conform.CONFORM_USERS_SQL}), cards AS ({conform.CONFORM_CARDS_SQL}), "
+               f"tx AS ({conform.CONFORM_TRANSACTIONS_SQL})")
+
+TRANSACTIONS_WITH_SENDER_SQL = f"""
+WITH {_FINAL_CTES}
+SELECT t.TransactionID, t.FromCardID, c.CardNumber AS FromCardNumber, u.UserID AS FromUserID,
+       u.FullName AS FromUserName
+FROM tx t LEFT JOIN cards c ON c.CardID = t.FromCardID LEFT JOIN users u ON u.UserID = c.UserID
+"""
+
+FRAUDULENT_TRANSACTIONS_SQL = f"""
+WITH {_FINAL_CTES}
+SELECT t.TransactionID, t.FromCardID, c.CardNumber AS FromCardNumber, u.UserID AS FromUserID,
+       u.FullName AS FromUserName, t.ToCardID, t.TransactionAmount, t.TransactionStatus, t.TransactionTimestamp,
+       t.TransactionType, t.ExceedsTransactionThreshold, t.ExceedsCardLimit
+FROM tx t LEFT JOIN cards c ON c.CardID = t.FromCardID LEFT JOIN users u ON u.UserID = c.UserID
+WHERE t.ExceedsCardLimit OR t.ExceedsTransactionThreshold
+"""
+
+VIP_SEGMENTS_SQL = f"""
+WITH {_FINAL_CTES},
+stats AS (SELECT c.UserID, sum(t.TransactionAmount) AS amount, count(*) AS n
+          FROM tx t JOIN cards c ON c.CardID = t.FromCardID
+          WHERE t.TransactionStatus = 'completed'
+            AND t.TransactionTimestamp >= TIMESTAMP '2025-07-01 00:00:00' - INTERVAL 90 DAY
+          GROUP BY c.UserID),
+j AS (SELECT u.*, coalesce(s.amount, 0.0) AS TotalAmountLast90Days,
+             CAST(coalesce(s.n, 0) AS BIGINT) AS TransactionCountLast90Days
+      FROM users u LEFT JOIN stats s ON s.UserID = u.UserID)
+SELECT * FROM (
+  SELECT UserID, FullName, EmailAddress, PhoneNumber, RegistrationDate, LastActivityDate, IsVIP, TotalBalance,
+         TotalAmountLast90Days, TransactionCountLast90Days,
+         CASE WHEN IsVIP THEN 'Flagged VIP' WHEN TotalBalance > 50000 THEN 'High Balance VIP'
+              WHEN TotalAmountLast90Days > 100000 THEN 'High Volume VIP'
+              WHEN TransactionCountLast90Days > 50 THEN 'High Frequency VIP' END AS VipCategory
+  FROM j)
+WHERE VipCategory IS NOT NULL
+"""
+
+BLOCKED_ENTITIES_SQL = f"""
+WITH {_FINAL_CTES}
+SELECT UserID, FullName, EmailAddress, PhoneNumber, 'User has blocked/inactive/expired cards' AS Reason
+FROM users u WHERE EXISTS (SELECT 1 FROM cards c WHERE c.UserID = u.UserID
+                           AND c.CardStatus IN ('blocked', 'inactive', 'expired'))
+"""
+
+USERS_WITH_CARD_STATUS_SQL = f"""
+WITH {_FINAL_CTES}
+SELECT u.UserID, count(*) AS card_count
+FROM users u JOIN cards c ON c.UserID = u.UserID
+WHERE c.CardStatus IN ('blocked', 'inactive', 'expired') GROUP BY u.UserID
+"""
+
+DAILY_TRANSACTION_SUMMARY_SQL = f"""
+WITH {_FINAL_CTES}
+SELECT CAST(TransactionTimestamp AS DATE) AS TransactionDate, count(*) AS TotalTransactions,
+       sum(TransactionAmount) AS TotalAmount,
+       count(*) FILTER (WHERE TransactionStatus = 'completed') AS SuccessfulTransactions,
+       coalesce(sum(TransactionAmount) FILTER (WHERE TransactionStatus = 'completed'), 0.0) AS SuccessfulAmount,
+       count(*) FILTER (WHERE TransactionStatus = 'failed') AS FailedTransactions,
+       coalesce(sum(TransactionAmount) FILTER (WHERE TransactionStatus = 'failed'), 0.0) AS FailedAmount,
+       count(*) FILTER (WHERE TransactionStatus IS NOT NULL AND TransactionStatus NOT IN ('completed', 'failed'))
+         AS OtherStatusTransactions
+FROM tx GROUP BY 1
+"""
