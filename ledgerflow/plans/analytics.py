@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from ..functions.rules import lenient_id, to_time
 from ..operators.dedupe import dedupe_in_turn, dedupe_jointly
 from ..sources.extracts import Bank
-from . import clean
+from . import clean, conform, views
+from ..functions import duckdb_sql
 from .clean import CARD_REQUIRED, CleanTables, first_transactions, typed_cards, with_card_limit
 from .conform import FinalTables
 from .views import daily_transaction_summary
@@ -260,3 +261,30 @@ SELECT id, card_number, CAST(file_id AS VARCHAR) || ':' || CAST(line_no AS VARCH
 FROM turn WHERE NOT EXISTS (SELECT 1 FROM joint j WHERE j.id = turn.id AND j.file_id = turn.file_id
                                                    AND j.line_no = turn.line_no)
 """
+
+CLEAN_CONFORM_TRANSACTION_DIFF_SQL = f"""
+WITH c AS ({clean.CLEAN_TRANSACTIONS_SQL}), f AS ({conform.CONFORM_TRANSACTIONS_SQL})
+SELECT coalesce(c.id, f.TransactionID) AS id, c.id IS NOT NULL AS in_clean, f.TransactionID IS NOT NULL AS in_conform,
+       c.exceeds_transaction_threshold AS clean_threshold, c.exceeds_card_limit AS clean_limit,
+       f.ExceedsTransactionThreshold AS conform_threshold, f.ExceedsCardLimit AS conform_limit
+FROM c FULL OUTER JOIN f ON f.TransactionID = c.id
+WHERE c.id IS NULL OR f.TransactionID IS NULL
+   OR c.exceeds_transaction_threshold <> f.ExceedsTransactionThreshold OR c.exceeds_card_limit <> f.ExceedsCardLimit
+"""
+
+REPORTS_RECONCILIATION_SQL = f"""
+WITH r AS (
+  SELECT id, CAST({duckdb_sql.time('created_at')} AS DATE) AS report_date,
+         {duckdb_sql.lenient_id('total_transactions')} AS reported_transactions,
+         {duckdb_sql.lenient_id('flagged_transactions')} AS reported_flagged,
+         {duckdb_sql.lenient_id('total_amount')} AS reported_amount
+  FROM ({clean.CLEAN_REPORTS_SQL}) c),
+firsts AS (SELECT * FROM r WHERE report_date IS NOT NULL AND id IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY report_date ORDER BY id) = 1),
+s AS ({views.DAILY_TRANSACTION_SUMMARY_SQL})
+SELECT f.report_date, f.reported_transactions, f.reported_flagged, f.reported_amount,
+       coalesce(s.TotalTransactions, 0) AS computed_transactions, coalesce(s.TotalAmount, 0.0) AS computed_amount,
+       coalesce(f.reported_transactions = coalesce(s.TotalTransactions, 0)
+                AND f.reported_amount = CAST(round(coalesce(s.TotalAmount, 0.0)) AS BIGINT), false) AS matches
+FROM firsts f LEFT JOIN s ON s.TransactionDate = f.report_date
+"""
