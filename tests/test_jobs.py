@@ -95,3 +95,52 @@ def test_raw_archive_keeps_every_row(spark):
     original = spark.read.parquet(os.path.join(root, "card_txns.parquet"))
     assert archived.select(*original.columns).exceptAll(original).count() == 0
     assert original.exceptAll(archived.select(*original.columns)).count() == 0
+
+
+def _expected_audit(spark, root, table_ids):
+    landing = spark.read.parquet(os.path.join(root, "landing_files.parquet")).filter(F.col("table_id").isin(*table_ids))
+    extracts = ["bank_users", "bank_cards", "card_txns", "txn_logs", "scheduled_payments"]
+    lines = None
+    for t in extracts:
+        part = spark.read.parquet(os.path.join(root, f"{t}.parquet")).select("file_id", "extra")
+        lines = part if lines is None else lines.unionByName(part)
+    reports = spark.read.parquet(os.path.join(root, "daily_reports.parquet")).select(
+        "file_id", F.lit(None).cast("string").alias("extra"))
+    per_file = lines.unionByName(reports).groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"),
+                                                                 F.count("extra").alias("bad"))
+    return {r.file_name: r for r in landing.join(per_file, "file_id", "left").collect()}
+
+
+def test_clean_load_audit(spark):
+    root = data_root("sf0.01")
+    out = _scratch("clean-load")
+    audit = {r.source_file: r for r in jobs.clean_load_run(spark, root, out).collect()}
+    expected = _expected_audit(spark, root, list(jobs.TABLE_IDS.values()))
+    assert set(audit) == set(expected)
+    for name, e in expected.items():
+        a = audit[name]
+        if e.size_bytes is None:
+            assert (a.errors, a.total_rows, a.notes[:14]) == (1, None, "Download Error")
+        elif e.size_bytes == 0:
+            assert (a.errors, a.total_rows, a.processed_rows) == (0, 0, 0) and a.notes.startswith("File is empty")
+        elif (e.bad or 0) > 0:
+            assert (a.errors, a.total_rows) == (1, None) and a.notes.startswith("CSV Parsing Error")
+        else:
+            assert (a.errors, a.total_rows, a.processed_rows, a.notes) == (0, e.rows or 0, e.rows or 0, "Success")
+    positions = sorted(a.retrieve_id for a in audit.values())
+    assert positions == list(range(1, len(audit) + 1))
+    assert os.path.isdir(os.path.join(out, "raw", "card_txns"))
+
+
+def test_auto_load_audit(spark):
+    root = data_root("sf0.01")
+    audit = {r.source_file: r for r in jobs.auto_map_load_run(spark, root, _scratch("auto-load")).collect()}
+    expected = _expected_audit(spark, root, list(jobs.TABLE_IDS.values()))
+    assert set(audit) == set(expected)
+    for name, e in expected.items():
+        a = audit[name]
+        failed = e.size_bytes is None or e.size_bytes == 0 or (e.bad or 0) > 0
+        if failed:
+            assert (a.errors, a.total_rows, a.processed_rows) == (1, 0, 0)
+        else:
+            assert (a.errors, a.total_rows, a.processed_rows, a.notes) == (0, e.rows or 0, e.rows or 0, "loaded")
