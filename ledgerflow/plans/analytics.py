@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.rules import lenient_id, to_time
 from ..operators.dedupe import dedupe_in_turn, dedupe_jointly
-from ..sources.extracts import Bank
+from ..sources.extracts import Bank, per_file
 from . import clean, conform, views
 from ..functions import duckdb_sql
 from .clean import CARD_REQUIRED, CleanTables, first_transactions, typed_cards, with_card_limit
@@ -73,10 +73,11 @@ def transaction_log_rollup(logs: DataFrame, tx: DataFrame) -> DataFrame:
     return per_tx.join(known, "transaction_id", "left_semi")
 
 
-def late_transactions(tx_rows: DataFrame, landing: DataFrame, max_lag_days: int = DEFAULT_MAX_LAG_DAYS) -> DataFrame:
+def late_transactions(tx_rows: DataFrame, landing: DataFrame, max_lag_days: int = DEFAULT_MAX_LAG_DAYS,
+                      broadcast_files: bool = False) -> DataFrame:
     """Clean transactions whose delivering file's extract date is more than ``max_lag_days`` after them."""
     first = first_transactions(tx_rows).select("id", "created_at", "file_id")
-    files = landing.select("file_id", "extract_date")
+    files = per_file(landing.select("file_id", "extract_date"), broadcast_files)
     lagged = first.join(files, "file_id", "left").select(
         "id", "created_at", "file_id", "extract_date",
         F.datediff("extract_date", F.to_date("created_at")).cast("int").alias("lag_days"),
@@ -184,7 +185,7 @@ def transaction_log_rollup_query(spark: SparkSession, root: str) -> DataFrame:
 
 def late_transactions_query(spark: SparkSession, root: str, max_lag_days: int = DEFAULT_MAX_LAG_DAYS) -> DataFrame:
     bank = Bank(spark, root)
-    return late_transactions(bank.usable("transactions"), bank.landing, max_lag_days)
+    return late_transactions(bank.usable("transactions"), bank.landing, max_lag_days, bank.broadcast_files)
 
 
 def reports_reconciliation_query(spark: SparkSession, root: str) -> DataFrame:
