@@ -48,26 +48,52 @@ def latest_transaction_status(tx_rows: DataFrame) -> DataFrame:
                          F.coalesce(changed, F.lit(False)).alias("changed"))
 
 
-def card_status_history(card_rows: DataFrame) -> DataFrame:
+# Lines per chunk when a card's rows are split for the change walk.
+LINES_PER_CHUNK = 1 << 20
+
+
+def card_status_history(card_rows: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
     """One row per card per status change, as intervals ``[valid_from, valid_to)``.
 
     A row is kept when its status differs from the card's previous row (nulls
-    equal).  The window is per card, and cards have a handful of versions, so
-    no window partition grows with the size of the table.
+    equal).  No window spans all rows of a card, so a card re-sent a huge
+    number of times is still split across tasks:
+
+    1. exact copies are collapsed first (an aggregation, combined map-side);
+    2. a card's rows are cut into chunks: one file, one block of
+       ``lines_per_chunk`` lines, so a chunk has at most that many rows;
+    3. changes inside a chunk come from a window over the chunk;
+    4. each chunk's first row is compared with the previous chunk's last
+       status, from a window over one summary row per chunk;
+    5. ``valid_to`` is the next kept row's arrival: the same file's arrival
+       inside a chunk, else the next chunk with a kept row.
     """
-    typed = typed_cards(card_rows).filter(F.col("id").isNotNull()).select("id", "status", *LOAD_ORDER)
-    by_card = Window.partitionBy("id").orderBy(*LOAD_ORDER)
-    marked = typed.select(
-        "id", "status", *LOAD_ORDER,
-        F.lag("status").over(by_card).alias("_prev"),
-        F.row_number().over(by_card).alias("_n"),
-    )
-    changes = marked.filter((F.col("_n") == 1) | ~F.col("status").eqNullSafe(F.col("_prev")))
-    valid_from = F.col(ARRIVED)
-    nxt = F.lead(valid_from).over(by_card)
-    return changes.select(
-        "id", "status", valid_from.alias("valid_from"), nxt.alias("valid_to"),
-        F.lead(F.lit(1)).over(by_card).isNull().alias("is_current"),
+    typed = typed_cards(card_rows).filter(F.col("id").isNotNull())
+    rows = (typed.select("id", "status", ARRIVED, "file_id", "line_no").distinct()
+            .withColumn("_block", F.floor(F.col("line_no") / lines_per_chunk)))
+    chunk = ["id", "file_id", "_block"]
+    chunk_order = [ARRIVED, "file_id", "_block"]
+    in_chunk = Window.partitionBy(*chunk).orderBy("line_no")
+    walked = rows.select("*", F.lag("status").over(in_chunk).alias("_prev"),
+                         F.row_number().over(in_chunk).alias("_n"))
+    summaries = rows.groupBy(*chunk, ARRIVED).agg(F.max_by("status", "line_no").alias("_last"))
+    by_card = Window.partitionBy("id").orderBy(*chunk_order)
+    boundaries = summaries.select(*chunk, F.lag("_last").over(by_card).alias("_before"),
+                                  F.row_number().over(by_card).alias("_chunk_n"))
+    joined = walked.join(boundaries, chunk)
+    first_in_chunk = F.col("_n") == 1
+    changed_inside = ~first_in_chunk & ~F.col("status").eqNullSafe(F.col("_prev"))
+    changed_at_edge = first_in_chunk & ((F.col("_chunk_n") == 1) | ~F.col("status").eqNullSafe(F.col("_before")))
+    kept = joined.filter(changed_inside | changed_at_edge).select("id", "status", ARRIVED, "file_id", "_block",
+                                                                   "line_no")
+    kept_chunks = kept.groupBy(*chunk, ARRIVED).agg(F.max("line_no").alias("_last_kept"))
+    following = kept_chunks.select(*chunk, "_last_kept", F.lead(ARRIVED).over(by_card).alias("_next_arrival"))
+    dated = kept.join(following, chunk)
+    last_of_chunk = F.col("line_no") == F.col("_last_kept")
+    return dated.select(
+        "id", "status", F.col(ARRIVED).alias("valid_from"),
+        F.when(last_of_chunk, F.col("_next_arrival")).otherwise(F.col(ARRIVED)).alias("valid_to"),
+        (last_of_chunk & F.col("_next_arrival").isNull()).alias("is_current"),
     )
 
 

@@ -122,3 +122,42 @@ def test_no_python_udf_or_cartesian_in_core_plans(spark):
     cards = spark.createDataFrame([(10, 1000.0)], "id bigint, limit_amount double")
     plan = clean.clean_transactions(usable_rows(tx, landing), cards)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "CartesianProduct" not in plan
+
+
+def _history_brute_force(rows):
+    """Walk each card's rows in load order and keep status changes (nulls equal)."""
+    by_card = {}
+    for card, status, arrived, file_id, line in sorted(set(rows), key=lambda r: (r[0], r[2], r[3], r[4])):
+        by_card.setdefault(card, []).append((status, arrived))
+    out = []
+    for card, seq in by_card.items():
+        kept = [seq[0]] + [cur for prev, cur in zip(seq, seq[1:]) if cur[0] != prev[0]]
+        for i, (status, arrived) in enumerate(kept):
+            nxt = kept[i + 1][1] if i + 1 < len(kept) else None
+            out.append((card, status, arrived, nxt, nxt is None))
+    return sorted(out, key=str)
+
+
+def test_status_history_across_chunk_edges(spark):
+    from ledgerflow.plans import history
+    import random
+    rng = random.Random(3)
+    # Made-up card deliveries: three files, repeated lines, null and re-sent statuses.
+    files = {1: dt.datetime(2024, 1, 2), 2: dt.datetime(2024, 2, 2), 3: dt.datetime(2024, 1, 20)}
+    raw = []
+    for file_id, arrived in files.items():
+        for line in range(2, 40):
+            card = rng.choice(["7", "8", "9"])
+            status = rng.choice(["active", "blocked", None, "expired"])
+            raw.append((card, status, file_id, line))
+            if rng.random() < 0.2:
+                raw.append((card, status, file_id, line))
+    landing = spark.createDataFrame([(f, a) for f, a in files.items()], "file_id bigint, arrived_at timestamp_ntz")
+    rows = spark.createDataFrame(
+        [(c, "1", "4000", "0", "2024-01-01", "debit", "0", s, "", f, ln, None) for c, s, f, ln in raw],
+        "id string, user_id string, card_number string, balance string, created_at string, card_type string, "
+        "limit_amount string, status string, is_blocked string, file_id bigint, line_no bigint, extra string")
+    got = history.card_status_history(usable_rows(rows, landing), lines_per_chunk=3)
+    actual = sorted(((r.id, r.status, r.valid_from, r.valid_to, r.is_current) for r in got.collect()), key=str)
+    expected = _history_brute_force([(int(c), s, files[f], f, ln) for c, s, f, ln in raw])
+    assert actual == expected
