@@ -33,6 +33,9 @@ WHITESPACE_CLASS = r"\x{9}-\x{D}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{20
 
 # Decimal numeral allowed as an id: sign, digits, optional fraction, optional exponent.
 ID_NUMERAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+# Integer part and an all-zero fraction, and any other plain fraction.
+ZERO_FRACTION = r"^([+-]?[0-9]+)\.0+$"
+PLAIN_FRACTION = r"^[+-]?[0-9]+\.[0-9]+$"
 # Integer text accepted by the strict id rule.
 STRICT_INTEGER = r"^[+-]?[0-9]+$"
 # Plain decimal literal accepted by the number rule.
@@ -88,14 +91,17 @@ def lenient_id(c: Column | str) -> Column:
     """Id under the lenient rule: any decimal numeral with a whole value in 64-bit range.
 
     ``007`` and ``7.0`` give 7, ``1e3`` gives 1000; ``7.5``, ``#7`` and empty text
-    give null.  Plain integers (nearly every id) are cast directly; other
-    numerals go through ``decimal(38,18)`` rather than double so ids above
-    2**53 keep every digit.
+    give null.  Plain integers (nearly every id) are cast directly, and a
+    fraction without exponent is whole exactly when its digits are all zero,
+    however many there are.  Only numerals with an exponent go through
+    ``decimal(38,18)`` (not double, so ids above 2**53 keep every digit).
     """
     s = strip_ws(c)
     dec = s.try_cast("decimal(38,18)")
     whole = (dec % 1 == 0) & ((dec != 0) | (s.try_cast("double") == 0))
     return (F.when(s.rlike(STRICT_INTEGER), s.try_cast("bigint"))
+            .when(s.rlike(ZERO_FRACTION), F.regexp_extract(s, ZERO_FRACTION, 1).try_cast("bigint"))
+            .when(s.rlike(PLAIN_FRACTION), F.lit(None).cast("bigint"))
             .when(s.rlike(ID_NUMERAL) & whole, dec.try_cast("bigint")))
 
 

@@ -111,7 +111,8 @@ def archive_report(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """Per archived table and file: rows kept and distinct lines."""
     frames = [spark.read.parquet(path).groupBy("file_id").agg(
         F.count(F.lit(1)).alias("archived_rows"), F.count_distinct("line_no").alias("lines"))
-        .select(F.lit(table).alias("table_name"), "file_id", "archived_rows", "lines")
+        .select(F.lit(table).alias("table_name"), F.col("file_id").cast("bigint").alias("file_id"),
+                "archived_rows", "lines")
         for table, path in paths.items()]
     return _union(frames)
 
