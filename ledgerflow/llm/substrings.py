@@ -26,12 +26,13 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.words import hash_runs, hash_words, text_blocks
 from ledgerflow.session import materialize
 
-#: Two rows of 2**29 cells, one bit each once merged: 128 MB in all.
+#: Two rows of 2**29 cells, one bit each once merged: 128 MB in a worker's memory,
+#: and less on disk and on the wire, where the slices travel compressed.
 CELL_BITS = 29
 #: Cells of a row are merged in slices of this many, each by one task.
 SLICE_BITS = 23
 #: A task hands on its counts after so many windows, which bounds its memory.
-WINDOWS_PER_SKETCH = 1 << 22
+WINDOWS_PER_SKETCH = 1 << 21
 
 
 def _cells(value: np.ndarray, row: int) -> np.ndarray:
@@ -67,9 +68,8 @@ def _sketch_tasks(length: int):
                 ["row", "slice", "cells"])
 
         for batch in batches:
-            texts = batch.column(0).to_pylist()
-            for a, b in text_blocks(texts):
-                held.append(hash_runs(hash_words(texts[a:b]), length)[1])
+            for _, texts in text_blocks(batch.column(0)):
+                held.append(hash_runs(hash_words(texts), length)[1])
                 size += len(held[-1])
                 if size >= WINDOWS_PER_SKETCH:
                     yield flush()
@@ -86,7 +86,8 @@ def _merge_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     def bits():
         return pa.RecordBatch.from_arrays(
             [pa.array([key[0]], pa.int32()), pa.array([key[1]], pa.int32()),
-             pa.array([np.packbits(twice, bitorder="little").tobytes()], pa.binary())], ["row", "slice", "cells"])
+             pa.array([zstandard.compress(np.packbits(twice, bitorder="little").tobytes(), 3)], pa.binary())],
+            ["row", "slice", "cells"])
 
     for batch in batches:
         for row, part, packed in zip(*(c.to_pylist() for c in batch.columns)):
@@ -102,16 +103,20 @@ def _merge_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield bits()
 
 
-def repeated_cells(documents: DataFrame, length: int) -> np.ndarray:
-    """The merged sketch: for each row, one bit per cell that two or more windows fall into."""
+def repeated_cells(documents: DataFrame, length: int) -> list[tuple[int, int, bytes]]:
+    """The merged sketch, in compressed slices: one bit per cell that two or more windows fall into."""
     slices = (documents.select("text").mapInArrow(_sketch_tasks(length), "row int, slice int, cells binary")
               .repartition("row", "slice").sortWithinPartitions("row", "slice")
               .mapInArrow(_merge_slices, "row int, slice int, cells binary"))
-    merged = np.zeros((2, 2**CELL_BITS // 8), np.uint8)
+    return [(r["row"], r["slice"], bytes(r["cells"])) for r in materialize(slices, "window_sketch").toLocalIterator()]
+
+
+def _open_sketch(slices: list[tuple[int, int, bytes]]) -> np.ndarray:
+    bits = np.zeros((2, 2**CELL_BITS // 8), np.uint8)
     width = 2**SLICE_BITS // 8
-    for row in materialize(slices, "window_sketch").toLocalIterator():
-        merged[row["row"], row["slice"] * width:(row["slice"] + 1) * width] = np.frombuffer(row["cells"], np.uint8)
-    return merged
+    for row, part, packed in slices:
+        bits[row, part * width:(part + 1) * width] = np.frombuffer(zstandard.decompress(packed), np.uint8)
+    return bits
 
 
 def _ranges(at: np.ndarray) -> bytes:
@@ -133,14 +138,13 @@ def _candidate_tasks(length: int, sketch):
     each batch instead of one for each document.
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = sketch.value
+        bits = _open_sketch(sketch.value)
         for batch in batches:
             known = batch.filter(pc.is_valid(batch.column(0)))
             ids = known.column(0).to_numpy()
-            versions, texts = known.column(1).to_numpy(), known.column(2).to_pylist()
-            held = []
-            for a, b in text_blocks(texts):
-                words = hash_words(texts[a:b])
+            versions, held = known.column(1).to_numpy(), []
+            for first, texts in text_blocks(known.column(2)):
+                words = hash_words(texts)
                 at, value = hash_runs(words, length)
                 keep = np.ones(len(at), bool)
                 for row in (0, 1):
@@ -148,7 +152,7 @@ def _candidate_tasks(length: int, sketch):
                     keep &= (bits[row][cell >> np.uint32(3)] >> (cell & np.uint32(7)).astype(np.uint8) & 1).astype(bool)
                 kept = np.flatnonzero(keep)
                 second = hash_runs(words, length, seed=1)[1]
-                held.append((value[kept], second[kept], words.text[at[kept]] + a,
+                held.append((value[kept], second[kept], words.text[at[kept]] + first,
                              at[kept] - words.first[words.text[at[kept]]]))
             if not held or not sum(len(h[0]) for h in held):
                 continue

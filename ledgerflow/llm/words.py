@@ -11,6 +11,8 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: The ASCII white space that separates words: tab to carriage return, and space.
 WHITE_SPACE = bytes(range(9, 14)) + b" "
@@ -19,7 +21,7 @@ WHITE_SPACE_AND_PUNCTUATION = WHITE_SPACE + b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BLOCK_BYTES = 1 << 21
+_BLOCK_BYTES = 1 << 19
 _powers: list[np.ndarray] = []
 
 
@@ -109,13 +111,15 @@ def hash_runs(words: Words, length: int, seed: int = 0) -> tuple[np.ndarray, np.
     return at, mix(total[at])
 
 
-def text_blocks(texts: Sequence[str | None], characters: int = 1 << 22) -> Iterator[tuple[int, int]]:
-    """Ranges of consecutive texts with about so many characters each; a longer text is a range of its own."""
-    first, size = 0, 0
-    for i, text in enumerate(texts):
-        size += len(text or "")
-        if size >= characters:
-            yield first, i + 1
-            first, size = i + 1, 0
-    if first < len(texts):
-        yield first, len(texts)
+def text_blocks(column: pa.Array, characters: int = 1 << 20) -> Iterator[tuple[int, list[str | None]]]:
+    """The texts of an Arrow column in blocks of about so many bytes, each with the index of its first text.
+
+    A longer text is a block of its own.  Only one block at a time is turned
+    into Python strings.
+    """
+    size = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    first = 0
+    while first < len(column):
+        stop = max(first + 1, int(np.searchsorted(size, (size[first - 1] if first else 0) + characters, "right")))
+        yield first, column.slice(first, stop - first).to_pylist()
+        first = stop
