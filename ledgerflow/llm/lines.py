@@ -1,7 +1,7 @@
 """Removal of lines that recur across documents, by log templates.
 
 As in log parsing, each line falls through a tree of fixed depth: its number of
-words, then its leading words.  Words with a digit are variable fields.  In a
+words, then its leading words.  Numbers are variable fields and left out.  In a
 leaf, a template that recurs takes in the lines that agree with it in most
 words: "Posted by user 17 on day 3 of May" and "Posted by user 4 on day 12 of
 June" are one template, if either form recurs.
@@ -18,40 +18,46 @@ from pyspark.sql import functions as F
 
 from ledgerflow.session import materialize
 
-_FIELD = "<*>"
 
+def _with(value: Column, use) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
-def _words(line: Column) -> Column:
-    return F.split(line, " ")
+
+def _masked_lines(text: Column) -> Column:
+    return F.split(F.regexp_replace(text, " ?[0-9]+", ""), "\n")
 
 
 def _lines(documents: DataFrame, leading: int, min_words: int) -> DataFrame:
-    """Each distinct text's lines with variable fields masked: ``text_key``, ``at``, ``leaf``, ``line``, ``around``."""
-    masked = F.split(F.regexp_replace("text", r"[^\s]*\d[^\s]*", _FIELD), "\n")
-    tidy = F.transform(masked, lambda x: F.trim(F.regexp_replace(x, r"\s+", " ")))
-    texts = documents.where("text is not null").select(F.xxhash64("text").alias("text_key"), tidy.alias("lines"))
-    around = F.xxhash64(F.get("lines", F.col("at") - 1), F.get("lines", F.col("at") + 1))
-    lines = texts.select("text_key", "lines", F.posexplode("lines").alias("at", "line"))
-    return (lines.withColumn("around", around).withColumn("words", _words("line")).where(F.size("words") >= min_words)
-            .select("text_key", "at", "line", "around",
-                    F.xxhash64(F.size("words"), F.slice("words", 1, leading)).alias("leaf")))
-
-
-def recurring_templates(documents: DataFrame, min_places: int = 10, min_variety: float = 0.3, leading: int = 2,
-                        min_words: int = 3) -> DataFrame:
-    """Masked lines that stand in ``min_places`` or more different surroundings: ``leaf`` and ``line``.
-
-    Where fewer than ``min_variety`` of a line's occurrences have surroundings
-    of their own, its documents are copies, and it does not count.
-    """
-    places = (_lines(documents, leading, min_words).select("leaf", F.xxhash64("line").alias("key"), "around")
-              .groupBy("leaf", "key", "around").agg(F.count("*").alias("n"))
-              .groupBy("leaf", "key").agg(F.count("*").alias("places"), F.sum("n").alias("n"))
-              .where((F.col("places") >= min_places) & (F.col("places") >= min_variety * F.col("n")))
-              .select("leaf", "key"))
-    recurring = materialize(places, "line_templates")
-    return (_lines(documents, leading, min_words).select("leaf", "line").withColumn("key", F.xxhash64("line"))
-            .join(recurring, ["leaf", "key"], "left_semi").select("leaf", "line").distinct())
+    """One narrow row per line: its text, place, leaf, and hashes of the masked line and of its neighbours."""
+    def described(lines: Column) -> Column:
+        return F.transform(lines, lambda line, at: F.struct(
+            at.alias("at"), (F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1).alias("words"),
+            F.xxhash64(F.substring_index(line, " ", leading)).alias("start"), F.xxhash64(line).alias("line"),
+            F.xxhash64(F.get(lines, at - 1), F.get(lines, at + 1)).alias("around")))
+
+    return (documents.where("text is not null")
+            .select(F.xxhash64("text").alias("text_key"), F.inline(_with(_masked_lines(F.col("text")), described)))
+            .where(F.col("words") >= min_words)
+            .select("text_key", "at", F.xxhash64("words", "start").alias("leaf"), "line", "around"))
+
+
+def _recurring(lines: DataFrame, min_places: int, min_variety: float) -> DataFrame:
+    """``leaf`` and ``line`` of the masked lines that stand in enough different surroundings."""
+    return (lines.groupBy("leaf", "line", "around").agg(F.count("*").alias("n"))
+            .groupBy("leaf", "line").agg(F.count("*").alias("places"), F.sum("n").alias("n"))
+            .where((F.col("places") >= min_places) & (F.col("places") >= min_variety * F.col("n")))
+            .select("leaf", "line"))
+
+
+def _templates(documents: DataFrame, lines: DataFrame, recurring: DataFrame) -> DataFrame:
+    """For each leaf with recurring lines, their hashes and their words."""
+    seen = (lines.join(recurring, ["leaf", "line"]).groupBy("leaf", "line")
+            .agg(F.min(F.struct("text_key", "at")).alias("seen")).select("leaf", "line", "seen.*"))
+    texts = documents.where("text is not null").select(F.xxhash64("text").alias("text_key"), "text")
+    words = F.split(F.get(_masked_lines(F.col("text")), F.col("at")), " ")
+    return (texts.join(seen, "text_key").select("leaf", "line", words.alias("words")).distinct()
+            .groupBy("leaf").agg(F.collect_list("line").alias("lines"), F.collect_list("words").alias("templates")))
 
 
 def drop_recurring_lines(documents: DataFrame, min_places: int = 10, min_variety: float = 0.3, leading: int = 2,
@@ -60,23 +66,34 @@ def drop_recurring_lines(documents: DataFrame, min_places: int = 10, min_variety
 
     All rows and columns stay (a column named ``dropped_lines`` is replaced);
     only ``text`` changes.  A line belongs to a template of its leaf if at least
-    ``agreement`` of their words are the same, place by place.  Lines under
-    ``min_words`` words are kept: they say too little to be told apart.  A null
+    ``agreement`` of their words are the same, place by place.  A template
+    recurs if it stands in ``min_places`` or more different surroundings; where
+    these are fewer than ``min_variety`` of its occurrences, its documents are
+    copies, and it does not count.  Lines under ``min_words`` words are kept: they say too little to be told apart.  A null
     text stays null, and a document that has only such lines keeps an empty text.
     """
-    kept = [F.col(f"`{c}`") for c in documents.columns if c.lower() != "dropped_lines"]
-    found = materialize(recurring_templates(documents, min_places, min_variety, leading, min_words), "line_templates")
-    leaves = found.groupBy("leaf").agg(F.collect_list(_words("line")).alias("templates"))
-    same = lambda t: F.aggregate(F.zip_with(t, "words", lambda a, b: (a == b).cast("int")), F.lit(0), lambda x, y: x + y)
-    hits = (_lines(documents, leading, min_words).join(leaves, "leaf").withColumn("words", _words("line"))
-            .where(F.exists("templates", lambda t: same(t) >= agreement * F.size("words")))
-            .groupBy("text_key").agg(F.collect_set("at").alias("gone")))
-    rows = documents.select(F.struct(*kept).alias("row"), F.xxhash64("text").alias("text_key")).join(hits, "text_key", "left")
-    left = F.array_join(F.filter(F.split("row.text", "\n"), lambda _, i: ~F.array_contains("gone", i)), "\n")
     names = [c for c in documents.columns if c.lower() != "dropped_lines"]
-    return rows.select(*(F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(left).alias(c) if c == "text"
-                         else F.col(f"row.`{c}`") for c in names),
-                       F.coalesce(F.size("gone"), F.lit(0)).alias("dropped_lines"))
+    lines = materialize(_lines(documents, leading, min_words), "lines")
+    recurring = materialize(_recurring(lines, min_places, min_variety), "recurring_lines")
+    leaves = materialize(_templates(documents, lines, recurring), "line_templates")
+    known = F.array_contains("lines", F.col("line"))
+    hits = (lines.join(leaves, "leaf").groupBy("text_key")
+            .agg(F.collect_set(F.when(known, F.col("at"))).alias("gone"),
+                 F.collect_set(F.when(~known, F.struct("at", "templates"))).alias("open")))
+
+    def agrees(masked: Column, line: Column) -> Column:
+        return _with(F.split(F.get(masked, line["at"]), " "), lambda words: F.exists(line["templates"], lambda t: F.aggregate(
+            F.zip_with(t, words, lambda a, b: (a == b).cast("int")), F.lit(0), lambda x, y: x + y) >= agreement * F.size(words)))
+
+    rows = (documents.select(F.struct(*(F.col(f"`{c}`") for c in names)).alias("row"), F.xxhash64("text").alias("text_key"))
+            .join(hits, "text_key", "left"))
+    more = F.when(F.size("open") > 0, _with(_masked_lines(F.col("row.text")), lambda masked: F.transform(
+        F.filter("open", lambda line: agrees(masked, line)), lambda line: line["at"]))).otherwise(F.array().cast("array<int>"))
+    left = F.array_join(F.filter(F.split("row.text", "\n"), lambda _, at: ~F.array_contains("gone", at)), "\n")
+    return (rows.withColumn("gone", F.when(F.col("gone").isNotNull(), F.concat("gone", more)))
+            .select(*(F.when(F.size("gone") > 0, left).otherwise(F.col("row.text")).alias(c) if c == "text"
+                      else F.col(f"row.`{c}`") for c in names),
+                    F.coalesce(F.size("gone"), F.lit(0)).alias("dropped_lines")))
 
 
 def recurring_lines_query(spark, sf_dir: str) -> DataFrame:
