@@ -40,16 +40,17 @@ class WordTable(dict):
         self.clear()
         self.ids, self.decoded, self.first = [self.model.eos_id()], [""], [0, 1]
 
-    def __missing__(self, word: str) -> int:
-        if word == MARK:  # the model would take the empty text after the mark for no word at all
-            ids = [self.model.piece_to_id(MARK)]
-        else:
-            ids = self.model.encode(word[1:] if word[0] == MARK else word)
-        self.ids += ids
-        self.first.append(len(self.ids))
-        self.decoded.append(self.model.decode(ids))
-        self[word] = len(self.decoded) - 1
-        return self[word]
+    def learn(self, words: list[str]) -> None:
+        """Segment new marked words in one call, as a call for each would cost more than the work itself."""
+        # the library puts a mark before each text, so a word goes in without its first one
+        found = self.model.encode([w[1:] if w[0] == MARK else w for w in words], num_threads=1)
+        alone = [self.model.piece_to_id(MARK)]  # the library takes the empty text after a lone mark for no word at all
+        found = [alone if w == MARK else ids for w, ids in zip(words, found)]
+        for word, ids, decoded in zip(words, found, self.model.decode(found, num_threads=1)):
+            self.ids += ids
+            self.first.append(len(self.ids))
+            self.decoded.append(decoded)
+            self[word] = len(self.decoded) - 1
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[str]]:
         """The ids of all texts in a row, the end of each text in them, and the decoded texts."""
@@ -59,9 +60,12 @@ class WordTable(dict):
             return np.array(ids, np.int32), np.cumsum([len(x) + 1 for x in each]), [self.model.decode(x) for x in each]
         if len(self.ids) > TABLE_IDS:
             self.renew()
+        words = [_MARKED_WORD.findall(text) for text in self.model.normalize(texts)]
+        if new := {w for own in words for w in own if w not in self}:
+            self.learn(list(new))
         rows, ends, decoded = [], [], []
-        for text in texts:
-            own = [self[w] for w in _MARKED_WORD.findall(self.model.normalize(text))]
+        for own in words:
+            own = [self[w] for w in own]
             decoded.append(" ".join([self.decoded[k] for k in own]))
             rows += own
             rows.append(0)
