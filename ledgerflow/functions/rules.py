@@ -31,25 +31,26 @@ WHITESPACE = (
 # The same set as a regular-expression character class body.
 WHITESPACE_CLASS = r"\x{9}-\x{D}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 
-# Decimal numeral allowed as an id: sign, digits, optional fraction, optional exponent.
-ID_NUMERAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+# The patterns end with \z, as $ also matches before a final line break.
+# Decimal numeral allowed as an id: sign, digits, optional fraction, exponent.
+EXPONENT_NUMERAL = r"^([+-]?)([0-9]+)(?:\.([0-9]+))?[eE]([+-]?[0-9]+)\z"
 # Integer part and an all-zero fraction, and any other plain fraction.
-ZERO_FRACTION = r"^([+-]?[0-9]+)\.0+$"
-PLAIN_FRACTION = r"^[+-]?[0-9]+\.[0-9]+$"
+ZERO_FRACTION = r"^([+-]?[0-9]+)\.0+\z"
+PLAIN_FRACTION = r"^[+-]?[0-9]+\.[0-9]+\z"
 # Integer text accepted by the strict id rule.
-STRICT_INTEGER = r"^[+-]?[0-9]+$"
+STRICT_INTEGER = r"^[+-]?[0-9]+\z"
 # Plain decimal literal accepted by the number rule.
-DECIMAL_LITERAL = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_LITERAL = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Accepted time layouts: ISO date with optional time (space or T, fraction of
 # 1 to 6 digits) and day-first dd/MM/yyyy HH:mm.
-ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?$"
-DAY_FIRST_TIME = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})$"
+ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?\z"
+DAY_FIRST_TIME = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})\z"
 # Strict e-mail shape: local part, @, domain, dot, two or more letters.
-EMAIL_PATTERN = r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}$"
+EMAIL_PATTERN = r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}\z"
 # Loose SQL e-mail shape, as a LIKE pattern.
 EMAIL_LIKE = "%_@__%.__%"
 # Phone characters: digits, white space and + - ( ).
-PHONE_CHARS = "^[0-9" + WHITESPACE_CLASS + r"+\-()]+$"
+PHONE_CHARS = "^[0-9" + WHITESPACE_CLASS + r"+\-()]+\z"
 SIX_DIGITS = "[0-9]{6}"
 # Flag spellings read as true by the strict flag rule.
 TRUE_WORDS = ("true", "1", "yes")
@@ -93,16 +94,25 @@ def lenient_id(c: Column | str) -> Column:
     ``007`` and ``7.0`` give 7, ``1e3`` gives 1000; ``7.5``, ``#7`` and empty text
     give null.  Plain integers (nearly every id) are cast directly, and a
     fraction without exponent is whole exactly when its digits are all zero,
-    however many there are.  Only numerals with an exponent go through
-    ``decimal(38,18)`` (not double, so ids above 2**53 keep every digit).
+    however many there are.  An exponent moves the point within the digits, so
+    every digit counts there too, where a decimal type would round.
     """
     s = strip_ws(c)
-    dec = s.try_cast("decimal(38,18)")
-    whole = (dec % 1 == 0) & ((dec != 0) | (s.try_cast("double") == 0))
     return (F.when(s.rlike(STRICT_INTEGER), s.try_cast("bigint"))
             .when(s.rlike(ZERO_FRACTION), F.regexp_extract(s, ZERO_FRACTION, 1).try_cast("bigint"))
-            .when(s.rlike(PLAIN_FRACTION), F.lit(None).cast("bigint"))
-            .when(s.rlike(ID_NUMERAL) & whole, dec.try_cast("bigint")))
+            .when(s.rlike(EXPONENT_NUMERAL), _shifted_id(s)))
+
+
+def _shifted_id(s: Column) -> Column:
+    """A numeral with an exponent as a 64-bit integer, or null if it is not whole or out of range."""
+    sign, whole, fraction, exponent = (F.regexp_extract(s, EXPONENT_NUMERAL, k) for k in range(1, 5))
+    fraction = F.rtrim(fraction, F.lit("0"))
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    shift = exponent.try_cast("int") - F.length(fraction)
+    cut_off = F.right(digits, -shift)
+    moved = (F.when(shift > 19, None).when(shift >= 0, F.concat(digits, F.repeat(F.lit("0"), shift)))
+             .when((-shift < F.length(digits)) & (F.rtrim(cut_off, F.lit("0")) == ""), F.left(digits, F.length(digits) + shift)))
+    return F.when(digits == "", F.lit(0).cast("bigint")).otherwise(F.concat(sign, moved).try_cast("bigint"))
 
 
 def strict_id(c: Column | str) -> Column:

@@ -1,48 +1,46 @@
 """Keeping one row per key.
 
-"First row per key" is an aggregation, not a window: the minimum of a struct
-whose leading fields are the ordering columns carries the whole winning row.
-Aggregation combines rows map-side before the shuffle, so a key that holds a
-third of the table (null ids, a corporate card) is reduced to one row per
-input partition instead of sending all of its rows to one task to be sorted.
+"First row per key" is a ranking cut at one.  Spark applies the cut before the
+shuffle as well, so a key that holds a third of the table (null ids, a corporate
+card) is reduced to one row per input partition.  A ranking names only the
+columns it sorts by, so columns that a query does not use are never read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.extracts import LOAD_ORDER
 
-_ROW = "_row"
-
-
+_PLACE = "_place"
 _VALID = "_valid"
 
 
 def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str], last: bool,
           extra_aggs: Sequence[Column] = (), require: Sequence[str] = ()) -> DataFrame:
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    fields = [F.col(c) for c in order] + [F.col(c) for c in rest]
+    # Rows missing a required value sort after every complete row of their
+    # key, and a key whose winner is incomplete is dropped: the same result as
+    # filtering first, but the filter cannot be pushed below the parsing
+    # projection, where it would parse every required column twice.
+    complete = F.lit(True)
+    for c in require:
+        complete = complete & F.col(c).isNotNull()
+    ranked = [F.col(c).desc() if last else F.col(c).asc() for c in order]
     if require:
-        # Rows missing a required value sort after every complete row of their
-        # key, and a key whose winner is incomplete is dropped: the same result
-        # as filtering first, but the filter cannot be pushed below the parsing
-        # projection, where it would parse every required column twice.
-        complete = F.lit(True)
-        for c in require:
-            complete = complete & F.col(c).isNotNull()
-        fields = [(complete if last else ~complete).alias(_VALID)] + fields
-    row = F.struct(*fields)
-    agg = (F.max(row) if last else F.min(row)).alias(_ROW)
-    picked = df.groupBy(*keys).agg(agg, *extra_aggs)
+        ranked.insert(0, (~complete).asc())
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*ranked))
+    picked = df.withColumn(_PLACE, place).filter(F.col(_PLACE) == 1).drop(_PLACE)
     if require:
-        valid = F.col(f"{_ROW}.{_VALID}")
-        picked = picked.filter(valid if last else ~valid)
-    extra_names = [c for c in picked.columns if c not in (*keys, _ROW)]
-    return picked.select(*keys, f"{_ROW}.*", *extra_names).select(*df.columns, *extra_names)
+        picked = picked.filter(complete)
+    if not extra_aggs:
+        return picked
+    # The totals are an aggregation of their own, as a ranking that feeds them could not be cut early.
+    totals = df.groupBy(*[F.col(k).alias(f"_key_{k}") for k in keys]).agg(*extra_aggs)
+    same = [picked[k].eqNullSafe(totals[f"_key_{k}"]) for k in keys]
+    return picked.join(totals, same).drop(*[f"_key_{k}" for k in keys])
 
 
 def keep_first(df: DataFrame, keys: str | Sequence[str], order: Sequence[str] = LOAD_ORDER,

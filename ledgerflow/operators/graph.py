@@ -30,7 +30,7 @@ def undirected_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> Da
         pairs.select(F.col("b").alias("src"), F.col("a").alias("dst")))
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Smallest node id of each node's component, and the component's size.
 
     Min-label propagation: every round a node takes the smallest label among
@@ -43,7 +43,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     both = _persist_round(both)
     labels = _persist_round(both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("_m"))
                             .select("node", F.least("node", "_m").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         offers = both.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "label")
         best = offers.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
@@ -56,8 +56,6 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         labels = jumped
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(F.col("node"), F.col("label").alias("component"), "size")
 

@@ -23,7 +23,7 @@ def column_map_entries(column_map: DataFrame) -> DataFrame:
     out.  Values are kept as they are.
     """
     usable = column_map.filter(
-        F.col("table_id").rlike("^[0-9]+$") & F.col("code").isNotNull() & F.col("column_name").isNotNull()
+        F.col("table_id").rlike(r"^[0-9]+\z") & F.col("code").isNotNull() & F.col("column_name").isNotNull()
     )
     return usable.select(
         "table_id", "table_name", "file_name", "code", "column_name",

@@ -76,3 +76,10 @@ def test_strip_all_unicode_space(spark, raw, expected):
 
 def test_space_only_trim_keeps_tabs(spark):
     assert _apply(spark, ["  a\t "], R.trim_spaces)[0][0] == "a\t"
+
+
+def test_ids_are_decided_by_every_digit(spark):
+    got = _apply(spark, ["7\n", "7", "1.0000000000000000001e0", "1.50e1", "120e-1", "125e-1", "0.000e5", "-9.223372036854775808e18",
+                         "1e19", "1e-400", "0e-400", "7.0\n"], R.lenient_id, R.strict_id)
+    assert got == [(7, None), (7, 7), (None, None), (15, None), (12, None), (None, None), (0, None), (-2**63, None), (None, None),
+                   (None, None), (0, None), (7, None)]
