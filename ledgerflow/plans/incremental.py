@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from ..session import shared_dir
 from ..sources.extracts import Bank, usable_rows
+from ..sources.files import read_if_present
 from .clean import TRANSACTIONS_COLUMNS, CleanTables, first_transactions, with_card_limit
 from .views import as_of_literal
 
@@ -44,17 +45,14 @@ def _commits_dir(state_dir: str) -> str:
 
 def committed_files(spark: SparkSession, state_dir: str) -> DataFrame:
     """(run, file_id) of every committed run; empty before the first commit."""
-    try:
-        return spark.read.parquet(_commits_dir(state_dir)).select("run", "file_id")
-    except Exception:
-        return spark.createDataFrame([], "run string, file_id bigint")
+    commits = read_if_present(spark, _commits_dir(state_dir))
+    return spark.createDataFrame([], "run string, file_id bigint") if commits is None else commits.select("run", "file_id")
 
 
 def committed_rows(spark: SparkSession, state_dir: str) -> DataFrame | None:
     """Transactions kept by committed runs; rows of uncommitted runs are never read."""
-    try:
-        rows = spark.read.parquet(_rows_dir(state_dir))
-    except Exception:
+    rows = read_if_present(spark, _rows_dir(state_dir))
+    if rows is None:
         return None
     runs = committed_files(spark, state_dir).select("run").distinct()
     return rows.join(runs, "run", "left_semi")

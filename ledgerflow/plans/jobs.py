@@ -16,11 +16,11 @@ import os
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import quality
-from ..session import shared_dir
+from ..session import materialize, shared_dir
 from ..sources.column_map import column_map_entries, decode_by_key, decode_by_suffix, table_codes
 from ..sources.extracts import EXTRACT_TABLES, LOAD_ORDER, Bank, usable_rows
 from ..sources.files import (
@@ -317,13 +317,16 @@ def auto_map_load_run(spark: SparkSession, root: str, out_dir: str, audit_path:
 def with_row_ids(rows: DataFrame) -> DataFrame:
     """Prepend ``id`` numbered 1..N in file order.
 
-    A distributed sort by load order followed by ``zipWithIndex``, which
-    numbers partitions by their sizes without moving the rows to one task.
+    The rows are sorted in parts and written once; a row's id is its place in
+    its part after the sizes of all parts before, so no task sees all rows.
     """
-    ordered = rows.orderBy(*LOAD_ORDER)
-    schema = ordered.schema
-    indexed = ordered.rdd.zipWithIndex().map(lambda pair: (pair[1] + 1, *pair[0]))
-    return indexed.toDF(["id", *schema.fieldNames()])
+    place = F.monotonically_increasing_id()
+    parts = materialize(rows.orderBy(*LOAD_ORDER).withColumn("_place", place), "numbered_rows")
+    parts = parts.withColumn("_part", F.shiftright("_place", 33))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # over one row for each part
+    starts = parts.groupBy("_part").agg(F.count("*").alias("_n"), F.min("_place").alias("_first")).select(
+        "_part", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_start"))
+    return parts.join(starts, "_part").select((F.col("_place") + F.col("_start")).alias("id"), *rows.columns)
 
 
 def export_clean_transactions_csv(spark: SparkSession, root: str, out_dir: str) -> DataFrame:

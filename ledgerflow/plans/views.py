@@ -152,9 +152,15 @@ def _final(spark: SparkSession, root: str) -> FinalTables:
     return FinalTables(Bank(spark, root), materialized=frozenset({"cards"}))
 
 
+def _named(view: DataFrame, name: str) -> DataFrame:
+    """Register a view under its name for the session, and return it."""
+    view.createOrReplaceTempView(name)
+    return view
+
+
 def fraudulent_transactions_query(spark: SparkSession, root: str) -> DataFrame:
     f = _final(spark, root)
-    return fraudulent_transactions(f.transactions, f.cards, f.users)
+    return _named(fraudulent_transactions(f.transactions, f.cards, f.users), "fraudulent_transactions")
 
 
 def transactions_with_sender_query(spark: SparkSession, root: str) -> DataFrame:
@@ -164,12 +170,12 @@ def transactions_with_sender_query(spark: SparkSession, root: str) -> DataFrame:
 
 def vip_segments_query(spark: SparkSession, root: str) -> DataFrame:
     f = _final(spark, root)
-    return vip_segments(f.users, f.cards, f.transactions)
+    return _named(vip_segments(f.users, f.cards, f.transactions), "vip_segments")
 
 
 def blocked_entities_query(spark: SparkSession, root: str) -> DataFrame:
     f = _final(spark, root)
-    return blocked_entities(f.users, f.cards)
+    return _named(blocked_entities(f.users, f.cards), "blocked_entities")
 
 
 def users_with_card_status_query(spark: SparkSession, root: str) -> DataFrame:
@@ -178,7 +184,7 @@ def users_with_card_status_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_transaction_summary_query(spark: SparkSession, root: str) -> DataFrame:
-    return daily_transaction_summary(_final(spark, root).transactions)
+    return _named(daily_transaction_summary(_final(spark, root).transactions), "daily_transaction_summary")
 
 
 # Cross-check SQL (DuckDB) over the final tables, with as_of 2025-07-01.  The

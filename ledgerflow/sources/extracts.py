@@ -28,9 +28,6 @@ EXTRACT_TABLES = {
     "scheduled_payments": "scheduled_payments",
 }
 LINEAGE = ("file_id", "line_no", "extra")
-# Largest per-file table (manifest rows, failed files) broadcast to every task;
-# about 24 MB for (file_id, arrival time) pairs.
-MAX_BROADCAST_FILES = 1_000_000
 ARRIVED = "_arrived_at"
 # Columns that order rows by delivery.
 LOAD_ORDER = (ARRIVED, "file_id", "line_no")
@@ -75,42 +72,20 @@ def failed_files(rows: DataFrame) -> DataFrame:
     return rows.filter(F.col("extra").isNotNull()).select("file_id").distinct()
 
 
-def few_files(landing: DataFrame, limit: int = MAX_BROADCAST_FILES) -> bool:
-    """Whether per-file tables are small enough to broadcast.
-
-    Joining extract rows to per-file facts must not shuffle the rows by
-    ``file_id``: that sends every row of a file to one task, and one file
-    can hold a large share of a table.  Every per-file table (arrival times,
-    failed files, extract dates) has at most one row per announced file, so
-    one count of the manifest bounds them all.
-    """
-    return landing.count() <= limit
-
-
-def per_file(df: DataFrame, broadcast: bool) -> DataFrame:
-    """A one-row-per-file table, marked for broadcast when the file count allows.
-
-    Beyond the limit the join is left to adaptive execution, which splits
-    oversized file partitions of the row side.
-    """
-    return F.broadcast(df) if broadcast else df
-
-
-def usable_rows(rows: DataFrame, landing: DataFrame, lineage: DataFrame | None = None,
-                broadcast_files: bool | None = None) -> DataFrame:
+def usable_rows(rows: DataFrame, landing: DataFrame, lineage: DataFrame | None = None) -> DataFrame:
     """Rows of files that parse, with the arrival time of their file attached.
 
     ``lineage`` is where failed files are looked up (by default ``rows``
     itself); passing the unspread scan keeps that narrow check off the
-    shuffle that spreads the rows.  The per-file tables are broadcast when
-    the manifest is within the limit, so the rows are never shuffled by file.
+    shuffle that spreads the rows.  The per-file tables have one row for each
+    file; Spark broadcasts them while their measured size allows, and splits
+    the rows of very large files otherwise.
     """
-    broadcast = few_files(landing) if broadcast_files is None else broadcast_files
     if "extra" in rows.columns:
         failed = failed_files(rows if lineage is None else lineage)
-        rows = rows.join(per_file(failed, broadcast), "file_id", "left_anti")
+        rows = rows.join(failed, "file_id", "left_anti")
     arrivals = landing.select("file_id", F.col("arrived_at").cast("timestamp_ntz").alias(ARRIVED))
-    return rows.join(per_file(arrivals, broadcast), "file_id", "left")
+    return rows.join(arrivals, "file_id", "left")
 
 
 def load_order() -> Column:
@@ -133,7 +108,6 @@ class Bank:
         self.spark = spark
         self.root = root
         self._opened: dict[tuple, DataFrame] = {}
-        self._few_files: bool | None = None
 
     def table(self, name: str, spread_rows: bool = True) -> DataFrame:
         key = (name, spread_rows)
@@ -155,16 +129,9 @@ class Bank:
     def raw(self, logical: str) -> DataFrame:
         return self.table(EXTRACT_TABLES[logical])
 
-    @property
-    def broadcast_files(self) -> bool:
-        """Whether this root's per-file tables are broadcast (counted once)."""
-        if self._few_files is None:
-            self._few_files = few_files(self.landing)
-        return self._few_files
-
     def usable(self, logical: str) -> DataFrame:
         key = ("usable", logical)
         if key not in self._opened:
             lineage = self.table(EXTRACT_TABLES[logical], spread_rows=False)
-            self._opened[key] = usable_rows(self.raw(logical), self.landing, lineage, self.broadcast_files)
+            self._opened[key] = usable_rows(self.raw(logical), self.landing, lineage)
         return self._opened[key]

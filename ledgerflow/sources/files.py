@@ -108,12 +108,20 @@ AUDIT_SCHEMA = ("retrieve_id bigint, source_file string, retrieved_at timestamp_
                 "processed_rows bigint, errors bigint, notes string")
 
 
+def read_if_present(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """A Parquet folder, or None if nothing was written there yet; any other read error is raised."""
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def read_audit(spark: SparkSession, path: str) -> DataFrame:
     """The persistent audit table, or an empty one when it does not exist yet."""
-    try:
-        return spark.read.schema(AUDIT_SCHEMA).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], AUDIT_SCHEMA)
+    stored = read_if_present(spark, path, AUDIT_SCHEMA)
+    return spark.createDataFrame([], AUDIT_SCHEMA) if stored is None else stored
 
 
 def append_audit(spark: SparkSession, records: DataFrame, path: str) -> DataFrame:

@@ -45,5 +45,5 @@ def test_binary_archive_keeps_bytes(spark):
     assert [r.length for r in listing.collect()] == [len(payload)]
     stored = spark.read.parquet(os.path.join(folder, "_archive")).first()
     assert bytes(stored.content) == payload
-    encodings = ingest.file_encodings(spark, [os.path.join(folder, "t05_x.csv")]).collect()
-    assert [r.utf8 for r in encodings] == [False]
+    found = ingest.headers(spark, [os.path.join(folder, "t05_x.csv")]).collect()
+    assert [(r.header, r.utf8) for r in found] == [("05-00,05-01", False)]
