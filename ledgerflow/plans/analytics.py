@@ -84,6 +84,20 @@ def late_transactions(tx_rows: DataFrame, landing: DataFrame, max_lag_days: int
     return lagged.filter(F.col("lag_days") > max_lag_days)
 
 
+def user_balance_drift(users: DataFrame, cards: DataFrame) -> DataFrame:
+    """Each clean user's total balance against the sum of their clean cards' balances.
+
+    ``drift`` is positive when the user extract shows more; ``agrees`` allows
+    for less than half a cent.  Users without cards have a sum of 0.
+    """
+    held = cards.groupBy(F.col("user_id").alias("id")).agg(F.count(F.lit(1)).alias("cards"), F.sum("balance").alias("cards_balance"))
+    both = users.filter(F.col("id").isNotNull()).select("id", "total_balance").join(held, "id", "left")
+    cards_balance = F.coalesce("cards_balance", F.lit(0.0))
+    drift = F.col("total_balance") - cards_balance
+    return both.select(F.col("id").alias("user_id"), "total_balance", F.coalesce("cards", F.lit(0)).alias("cards"),
+                       cards_balance.alias("cards_balance"), F.round(drift, 2).alias("drift"), (F.abs(drift) < 0.005).alias("agrees"))
+
+
 def reports_reconciliation(reports: DataFrame, summary: DataFrame) -> DataFrame:
     """Each delivered daily report next to the figures computed from final transactions."""
     dated = reports.select(
@@ -182,6 +196,11 @@ def transaction_log_rollup_query(spark: SparkSession, root: str) -> DataFrame:
     return transaction_log_rollup(clean.logs, clean.transactions)
 
 
+def user_balance_drift_query(spark: SparkSession, root: str) -> DataFrame:
+    clean = CleanTables(Bank(spark, root))
+    return user_balance_drift(clean.users, clean.cards)
+
+
 def late_transactions_query(spark: SparkSession, root: str, max_lag_days: int = DEFAULT_MAX_LAG_DAYS) -> DataFrame:
     bank = Bank(spark, root)
     return late_transactions(bank.usable("transactions"), bank.landing, max_lag_days)

@@ -35,3 +35,10 @@ def test_only_a_missing_folder_counts_as_no_history(spark, tmp_path):
     (tmp_path / "part-0.parquet").write_text("not a Parquet file")
     with pytest.raises(Exception, match="(?i)parquet"):
         read_if_present(spark, str(tmp_path))
+
+
+def test_balance_drift(spark):
+    users = spark.createDataFrame([(1, 10.0), (2, 5.5), (3, 0.0), (None, 9.0)], "id long, total_balance double")
+    cards = spark.createDataFrame([(1, 1, 4.0), (2, 1, 6.00390625), (3, 2, -1.0), (4, 9, 7.0), (5, None, 1.0)], "id long, user_id long, balance double")
+    got = sorted(tuple(r) for r in analytics.user_balance_drift(users, cards).collect())
+    assert got == [(1, 10.0, 2, 10.00390625, 0.0, True), (2, 5.5, 1, -1.0, 6.5, False), (3, 0.0, 0, 0.0, 0.0, True)]
