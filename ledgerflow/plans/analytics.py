@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from ..functions.rules import lenient_id, to_time
 from ..operators.dedupe import dedupe_in_turn, dedupe_jointly
+from ..session import materialize
 from ..sources.extracts import Bank
-from . import clean, conform, views
+from . import clean, conform, history, views
 from ..functions import duckdb_sql
 from .clean import CARD_REQUIRED, CleanTables, first_transactions, typed_cards, with_card_limit
 from .conform import FinalTables
@@ -55,6 +56,27 @@ def user_card_portfolio(users: DataFrame, cards: DataFrame) -> DataFrame:
     )
 
 
+def failure_log_words(logs: DataFrame, states: DataFrame) -> DataFrame:
+    """How much more often each word of the log messages goes with failed or declined transactions.
+
+    A word is a longest run of letters, in lower case, and counts once per
+    transaction.  Messages are cut to their distinct words before anything is
+    shuffled.  ``lift`` compares the share of failures among the transactions
+    that have the word with the share among all transactions with a message.
+    """
+    words = F.array_distinct(F.transform(F.regexp_extract_all("log_message", F.lit(r"(\p{L}+)")), F.lower))
+    spoken = logs.filter(F.col("log_message").isNotNull()).select(F.col("transaction_id").alias("id"), words.alias("words"))
+    outcome = states.select("id", F.coalesce(F.col("status").isin("failed", "declined"), F.lit(False)).alias("failed"))
+    told = materialize(spoken.join(outcome, "id"), "log_words")
+    share = lambda: F.count_if("failed") / F.count("*")
+    overall = told.select("id", "failed").distinct().agg(share().alias("share")).scalar()
+    counted = told.select("id", "failed", F.explode("words").alias("word")).distinct()
+    return counted.groupBy("word").agg(
+        F.count_if("failed").alias("failed_transactions"), F.count_if(~F.col("failed")).alias("other_transactions"),
+        share().alias("share")).select(
+        "word", "failed_transactions", "other_transactions", (F.col("share") / F.nullif(overall, F.lit(0.0))).alias("lift"))
+
+
 def transaction_log_rollup(logs: DataFrame, tx: DataFrame) -> DataFrame:
     """Per clean transaction with logs: counts by level and the first and last log time.
 
@@ -181,6 +203,11 @@ def card_dedupe_disagreements(card_rows: DataFrame) -> DataFrame:
                           .alias("load_position"))
 
 
+def failure_log_words_query(spark: SparkSession, root: str) -> DataFrame:
+    bank = Bank(spark, root)
+    return failure_log_words(CleanTables(bank).logs, history.latest_transaction_status(bank.usable("transactions")))
+
+
 def card_limit_lookup_query(spark: SparkSession, root: str) -> DataFrame:
     clean = CleanTables(Bank(spark, root))
     return card_limit_lookup(clean.transactions, clean.cards)
@@ -307,3 +334,15 @@ SELECT f.report_date, f.reported_transactions, f.reported_flagged, f.reported_am
                 AND f.reported_amount = CAST(round(coalesce(s.TotalAmount, 0.0)) AS BIGINT), false) AS matches
 FROM firsts f LEFT JOIN s ON s.TransactionDate = f.report_date
 """
+
+FAILURE_LOG_WORDS_SQL = f"""
+WITH l AS (
+  SELECT s.id, coalesce(s.status IN ('failed', 'declined'), false) AS failed, l.log_message
+  FROM ({clean.CLEAN_LOGS_SQL}) l JOIN ({history.KEEP_LATEST_TRANSACTION_STATUS_SQL}) s ON s.id = l.transaction_id
+  WHERE l.log_message IS NOT NULL),
+a AS (SELECT count(DISTINCT id) FILTER (WHERE failed) / count(DISTINCT id) AS share FROM l),
+w AS (SELECT DISTINCT id, failed, lower(unnest(regexp_extract_all(log_message, '\\p{{L}}+'))) AS word FROM l)
+SELECT word, count(*) FILTER (WHERE failed) AS failed_transactions, count(*) FILTER (WHERE NOT failed) AS other_transactions,
+       (count(*) FILTER (WHERE failed) / count(*)) / nullif((SELECT share FROM a), 0) AS lift
+FROM w GROUP BY word
+"""

@@ -6,23 +6,28 @@ the lenient id rule, times the time rule, money the number rule.  Rows are
 then deduplicated to the first delivered row per id.  Lineage columns never
 reach the output.
 
+A rule applies only where its column exists.  An extract that lacks a column is
+cleaned without it, and a column that has no rule passes through as stripped text.
+
 The ``typed_*`` functions keep the load-order columns so that later steps
 (upserts, lag checks, streaming) can reuse the typing without the dedupe.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import duckdb_sql
 from ..functions.rules import (
     clean_text, is_email_valid, is_phone_valid, lenient_id, number_or_zero, strict_flag, to_time,
 )
-from ..operators.dedupe import dedupe_in_turn, keep_first
+from ..operators.dedupe import keep_first
 from ..sources.column_map import column_map_entries, decode_by_suffix, table_codes
 from ..session import materialize
-from ..sources.extracts import LOAD_ORDER, Bank
+from ..sources.extracts import LOAD_ORDER, Bank, business_columns
 
 # Amounts strictly above this are flagged as large transactions.
 DEFAULT_THRESHOLD = 15000.0
@@ -43,82 +48,87 @@ TRANSACTION_REQUIRED = ("id", "from_card_id", "created_at")
 PAYMENT_REQUIRED = ("id", "from_card_id", "scheduled_date")
 
 
-def _order_cols(df: DataFrame) -> list[str]:
-    return [c for c in LOAD_ORDER if c in df.columns]
+def lower_text(c: str) -> Column:
+    return F.lower(clean_text(c))
+
+
+# The rule of each column, in output order.
+USER_RULES = {"id": lenient_id, "name": clean_text, "phone_number": clean_text, "email": clean_text,
+              "created_at": to_time, "last_active_at": to_time, "is_vip": strict_flag, "total_balance": number_or_zero}
+CARD_RULES = {"id": lenient_id, "user_id": lenient_id, "card_number": clean_text, "balance": number_or_zero,
+              "created_at": to_time, "card_type": clean_text, "limit_amount": number_or_zero, "status": lower_text,
+              "is_blocked": clean_text}
+TRANSACTION_RULES = {"id": lenient_id, "from_card_id": lenient_id, "to_card_id": lenient_id, "amount": number_or_zero,
+                     "status": lower_text, "created_at": to_time, "transaction_type": clean_text}
+LOG_RULES = {"id": lenient_id, "transaction_id": lenient_id, "log_message": clean_text, "created_at": to_time,
+             "log_level": clean_text}
+# Only the id of a report is typed, as the cleaning rules look for report columns this extract does not have.
+REPORT_RULES = {"id": lenient_id}
+PAYMENT_RULES = {"id": lenient_id, "from_card_id": lenient_id, "amount": number_or_zero, "scheduled_date": to_time,
+                 "status": lower_text}
+
+
+def apply_rules(rows: DataFrame, rules: dict[str, Callable[[str], Column]]) -> DataFrame:
+    """Each rule where its column exists, then the columns without a rule as stripped text, then the load order."""
+    return rows.select(*[rule(c).alias(c) for c, rule in rules.items() if c in rows.columns],
+                       *[clean_text(c).alias(c) for c in business_columns(rows) if c not in rules],
+                       *[c for c in LOAD_ORDER if c in rows.columns])
+
+
+def first_rows(typed: DataFrame, *keys: str, require: Sequence[str] = (), order: Sequence[str] = LOAD_ORDER) -> DataFrame:
+    """The first complete row per key, one key after the other; keys and required columns that are absent do not count."""
+    require = [c for c in require if c in typed.columns]
+    for key in keys:
+        if key in typed.columns:
+            typed, require = keep_first(typed, key, order, require=require), []
+    return typed.dropna(subset=require) if require else typed
 
 
 def typed_users(rows: DataFrame) -> DataFrame:
-    email = clean_text("email")
-    phone = clean_text("phone_number")
-    return rows.select(
-        lenient_id("id").alias("id"),
-        clean_text("name").alias("name"),
-        phone.alias("phone_number"),
-        email.alias("email"),
-        to_time("created_at").alias("created_at"),
-        to_time("last_active_at").alias("last_active_at"),
-        strict_flag("is_vip").alias("is_vip"),
-        number_or_zero("total_balance").alias("total_balance"),
-        is_email_valid(email).alias("is_email_valid"),
-        is_phone_valid(phone).alias("is_phone_valid"),
-        *_order_cols(rows),
-    )
+    typed = apply_rules(rows, USER_RULES)
+    checks = {"email": ("is_email_valid", is_email_valid), "phone_number": ("is_phone_valid", is_phone_valid)}
+    return typed.select("*", *[check(c).alias(name) for c, (name, check) in checks.items() if c in typed.columns])
 
 
 def clean_users(rows: DataFrame) -> DataFrame:
     """One row per id (null ids form one group): the first usable row in load order."""
-    return keep_first(typed_users(rows), "id").select(*USERS_COLUMNS)
+    return first_rows(typed_users(rows), "id").drop(*LOAD_ORDER)
 
 
 def typed_cards(rows: DataFrame) -> DataFrame:
-    return rows.select(
-        lenient_id("id").alias("id"),
-        lenient_id("user_id").alias("user_id"),
-        clean_text("card_number").alias("card_number"),
-        number_or_zero("balance").alias("balance"),
-        to_time("created_at").alias("created_at"),
-        clean_text("card_type").alias("card_type"),
-        number_or_zero("limit_amount").alias("limit_amount"),
-        F.lower(clean_text("status")).alias("status"),
-        clean_text("is_blocked").alias("is_blocked"),
-        *_order_cols(rows),
-    )
+    return apply_rules(rows, CARD_RULES)
 
 
 def clean_cards(rows: DataFrame) -> DataFrame:
     """Cards with id, user and number; first per id, then first survivor per card number."""
-    return dedupe_in_turn(typed_cards(rows), "id", "card_number", require=CARD_REQUIRED).select(*CARDS_COLUMNS)
+    return first_rows(typed_cards(rows), "id", "card_number", require=CARD_REQUIRED).drop(*LOAD_ORDER)
 
 
 def typed_transactions(rows: DataFrame) -> DataFrame:
-    return rows.select(
-        lenient_id("id").alias("id"),
-        lenient_id("from_card_id").alias("from_card_id"),
-        lenient_id("to_card_id").alias("to_card_id"),
-        number_or_zero("amount").alias("amount"),
-        F.lower(clean_text("status")).alias("status"),
-        to_time("created_at").alias("created_at"),
-        clean_text("transaction_type").alias("transaction_type"),
-        *_order_cols(rows),
-    )
+    return apply_rules(rows, TRANSACTION_RULES)
 
 
-def with_card_limit(tx: DataFrame, cards: DataFrame, card_column: str = "from_card_id",
+def with_card_limit(tx: DataFrame, cards: DataFrame | None, card_column: str = "from_card_id",
                     threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Attach the sending card's limit (0 when unknown) and both fraud flags.
 
     Card ids are unique among clean cards, so the left join never repeats a
     transaction.  The sending-card key is skewed (one corporate card sends a
     large share of all transactions); adaptive execution splits that partition
-    when the join is a shuffle join.
+    when the join is a shuffle join.  Transactions that name no sending card
+    have a limit of 0, and ``cards`` is not used.
     """
-    limits = cards.select(F.col("id").alias("_card_id"), F.col("limit_amount").alias("_limit"))
-    joined = tx.join(limits, tx[card_column] == limits["_card_id"], "left")
+    if card_column in tx.columns:
+        limits = cards.select(F.col("id").alias("_card_id"), F.col("limit_amount").alias("_limit"))
+        joined = tx.join(limits, tx[card_column] == limits["_card_id"], "left")
+    else:
+        joined = tx.withColumns({"_card_id": F.lit(None).cast("bigint"), "_limit": F.lit(0.0)})
     card_limit = F.coalesce(F.col("_limit"), F.lit(0.0))
+    amount = F.col("amount") if "amount" in tx.columns else F.lit(0.0)
     return joined.select(
         *[F.col(c) for c in tx.columns],
-        (F.col("amount") > F.lit(threshold)).alias("exceeds_transaction_threshold"),
-        ((F.col("amount") > card_limit) & (card_limit > 0)).alias("exceeds_card_limit"),
+        (amount > F.lit(threshold)).alias("exceeds_transaction_threshold"),
+        ((amount > card_limit) & (card_limit > 0)).alias("exceeds_card_limit"),
         card_limit.alias("card_limit"),
         F.col("_card_id").isNotNull().alias("_matched"),
     )
@@ -126,60 +136,47 @@ def with_card_limit(tx: DataFrame, cards: DataFrame, card_column: str = "from_ca
 
 def first_transactions(rows: DataFrame) -> DataFrame:
     """Typed transactions with id, sender and time, first per id in load order (lineage kept)."""
-    return keep_first(typed_transactions(rows), "id", require=TRANSACTION_REQUIRED)
+    return first_rows(typed_transactions(rows), "id", require=TRANSACTION_REQUIRED)
 
 
-def clean_transactions(rows: DataFrame, cards: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+def clean_transactions(rows: DataFrame, cards: DataFrame | None, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """First usable row per id, flagged against the threshold and the clean card's limit."""
-    return with_card_limit(first_transactions(rows), cards, threshold=threshold).select(*TRANSACTIONS_COLUMNS)
+    return with_card_limit(first_transactions(rows), cards, threshold=threshold).drop("_matched", *LOAD_ORDER)
 
 
 def typed_logs(rows: DataFrame) -> DataFrame:
-    return rows.select(
-        lenient_id("id").alias("id"),
-        lenient_id("transaction_id").alias("transaction_id"),
-        clean_text("log_message").alias("log_message"),
-        to_time("created_at").alias("created_at"),
-        clean_text("log_level").alias("log_level"),
-        *_order_cols(rows),
-    )
+    return apply_rules(rows, LOG_RULES)
 
 
 def clean_logs(rows: DataFrame) -> DataFrame:
     """One row per log id (null ids form one group), the first in load order."""
-    return keep_first(typed_logs(rows), "id").select(*LOGS_COLUMNS)
+    return first_rows(typed_logs(rows), "id").drop(*LOAD_ORDER)
+
+
+def typed_reports(decoded: DataFrame) -> DataFrame:
+    return apply_rules(decoded, REPORT_RULES)
 
 
 def clean_reports(decoded: DataFrame) -> DataFrame:
-    """Decoded daily reports: only the id is typed; first row per id by line number.
+    """Decoded daily reports: only the id is typed; first row per id by line number."""
+    return first_rows(typed_reports(decoded), "id", order=("line_no", "file_id")).drop(*LOAD_ORDER)
 
-    The other figures stay stripped text because the cleaning rules look for
-    report columns this extract does not have.
-    """
-    text_columns = [c for c in REPORTS_COLUMNS if c != "id"]
-    typed = decoded.select(
-        lenient_id("id").alias("id"),
-        *[clean_text(c).alias(c) for c in text_columns],
-        "line_no", "file_id",
-    )
-    return keep_first(typed, "id", order=("line_no", "file_id")).select(*REPORTS_COLUMNS)
+
+def with_paying_card(rows: DataFrame) -> DataFrame:
+    """Payment rows with their card's text in ``from_card_id``, whichever of its two names the file uses."""
+    names = [c for c in ("from_card_id", "card_id") if c in rows.columns]
+    if not names:
+        return rows
+    return rows.withColumn("from_card_id", F.coalesce(*[clean_text(c) for c in names])).drop("card_id")
 
 
 def typed_payments(rows: DataFrame) -> DataFrame:
-    card = F.when(clean_text("from_card_id").isNull(), lenient_id("card_id")).otherwise(lenient_id("from_card_id"))
-    return rows.select(
-        lenient_id("id").alias("id"),
-        card.alias("from_card_id"),
-        number_or_zero("amount").alias("amount"),
-        to_time("scheduled_date").alias("scheduled_date"),
-        F.lower(clean_text("status")).alias("status"),
-        *_order_cols(rows),
-    )
+    return apply_rules(with_paying_card(rows), PAYMENT_RULES)
 
 
 def clean_scheduled_payments(rows: DataFrame) -> DataFrame:
     """Payments with id, card and date; the first delivered row per id wins."""
-    return keep_first(typed_payments(rows), "id", require=PAYMENT_REQUIRED).select(*PAYMENTS_COLUMNS)
+    return first_rows(typed_payments(rows), "id", require=PAYMENT_REQUIRED).drop(*LOAD_ORDER)
 
 
 def decoded_reports(bank: Bank) -> DataFrame:
