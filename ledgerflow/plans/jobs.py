@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,13 +20,14 @@ from pyspark.sql import functions as F
 
 from ..operators import quality
 from ..session import materialize, shared_dir
+from ..sources import versions
 from ..sources.column_map import column_map_entries, decode_by_key, decode_by_suffix, table_codes
-from ..sources.extracts import EXTRACT_TABLES, LOAD_ORDER, Bank, usable_rows
+from ..sources.extracts import EXTRACT_TABLES, LOAD_ORDER, Bank, business_columns, usable_rows
 from ..sources.files import (
     SECONDS_FORMAT, append_audit, archive_rows, file_positions, read_csv_text, write_csv_layer,
 )
 from . import auto, clean, conform, views
-from .checks import NOT_NULL, WIDTHS, relations
+from .checks import NOT_NULL, WIDTHS, record_constraints, relations
 
 # Table ids of the six extracts, by logical name.
 TABLE_IDS = {"users": "01", "cards": "02", "transactions": "03", "logs": "04", "reports": "05",
@@ -43,20 +43,19 @@ def run_clock() -> str:
     return dt.datetime.now().isoformat(sep=" ")
 
 
-def file_outcomes(bank: Bank, logical_names: list[str]) -> DataFrame:
-    """One row per announced file of the given tables: size, rows delivered and lines too long.
+def file_outcomes(bank: Bank, table_ids: dict[str, str]) -> DataFrame:
+    """One row per announced file of the given tables (name to table id): size, rows delivered and lines too long.
 
     Row and bad-line counts are per-file aggregates, combined map-side.
     """
     lines = []
-    for name in logical_names:
+    for name in table_ids:
         raw = bank.raw(name)
         extra = F.col("extra") if "extra" in raw.columns else F.lit(None).cast("string")
         lines.append(raw.select("file_id", extra.alias("extra")))
     per_file = _union(lines).groupBy("file_id").agg(F.count(F.lit(1)).alias("_rows"),
                                                     F.count("extra").alias("_bad"))
-    ids = [TABLE_IDS[n] for n in logical_names]
-    files = bank.landing.filter(F.col("table_id").isin(*ids))
+    files = bank.landing.filter(F.col("table_id").isin(*table_ids.values()))
     return files.join(per_file, "file_id", "left").select(
         "file_id", "table_id", "file_name", "arrived_at", "size_bytes",
         F.coalesce("_rows", F.lit(0)).alias("_rows"), F.coalesce("_bad", F.lit(0)).alias("_bad"))
@@ -117,11 +116,10 @@ def archive_report(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     return _union(frames)
 
 
-def decode_extract(bank: Bank, name: str, by_key: bool = False) -> DataFrame:
+def decode_extract(bank: Bank, name: str) -> DataFrame:
     """An extract with its coded headers renamed through the column map (plain names pass through)."""
     codes = table_codes(column_map_entries(bank.column_map), TABLE_IDS[name])
-    raw = bank.raw(name)
-    return decode_by_key(raw, codes) if by_key else decode_by_suffix(raw, codes)
+    return decode_by_suffix(bank.raw(name), codes)
 
 
 def clean_load_run(spark: SparkSession, root: str, out_dir: str, audit_path: str | None = None,
@@ -130,10 +128,15 @@ def clean_load_run(spark: SparkSession, root: str, out_dir: str, audit_path: str
 
     Steps, in order: archive every file's raw rows; decode headers and write
     the decoded layer; clean the six tables (cards before transactions, since
-    transactions look up the clean cards) and write them once as the loaded
-    tables, each only if its keys hold; export the cleaned layer as CSV,
-    skipping empty tables; check the five foreign keys together and record
-    them only if all hold; append the audit rows.
+    transactions look up the clean cards) and load each table if its keys hold;
+    export the cleaned layer as CSV, skipping empty tables; check the five
+    foreign keys together and record them only if all hold; append the audit
+    rows.
+
+    The cleaning rules keep one user, log and report without an id.  A table with
+    a primary key cannot hold it, so it is left out there and stays in the cleaned
+    layer.  ``load_outcome`` tells for each table whether it was loaded, why
+    not, and how many rows without an id were left out.
     """
     bank = Bank(spark, root)
     retrieved_at = retrieved_at or run_clock()
@@ -149,7 +152,7 @@ def clean_load_run(spark: SparkSession, root: str, out_dir: str, audit_path: str
     def usable(name: str) -> DataFrame:
         return decoded[name]
 
-    tables_dir = os.path.join(out_dir, "tables")
+    outcomes = []
     builders = [
         ("users", lambda: clean.clean_users(usable("users"))),
         ("cards", lambda: clean.clean_cards(usable("cards"))),
@@ -163,23 +166,31 @@ def clean_load_run(spark: SparkSession, root: str, out_dir: str, audit_path: str
         staged = os.path.join(out_dir, "staged", name)
         build().write.mode("overwrite").parquet(staged)
         table = spark.read.parquet(staged)
-        keys_ok = quality.duplicate_keys(table, "id").isEmpty()
-        if name == "cards":
-            keys_ok = keys_ok and quality.duplicate_keys(table, "card_number", primary=False).isEmpty()
-        if keys_ok:
-            table.write.mode("overwrite").parquet(os.path.join(tables_dir, name))
+        outcomes.append((name, *load_table(table, ("id", "card_number") if name == "cards" else ("id",),
+                                           os.path.join(out_dir, "tables", name))))
         loaded[name] = table
         write_csv_layer(table, os.path.join(out_dir, "cleaned", name))
 
-    checked = _LoadedTables(loaded)
-    gate = quality.gate(_union([quality.orphan_row_count(*r) for r in relations(checked)]), "orphan_rows")
-    gate_path = os.path.join(out_dir, "constraints")
-    accepted = gate.filter(~F.col("set_accepted")).isEmpty()
-    if accepted:
-        gate.select("relation").write.mode("overwrite").parquet(gate_path)
+    spark.createDataFrame(outcomes, "table_name string, loaded boolean, reason string, rows_without_id bigint").write.mode(
+        "overwrite").parquet(os.path.join(out_dir, "load_outcome"))
+    counts = _union([quality.orphan_row_count(*r) for r in relations(_LoadedTables(loaded))])
+    record_constraints(quality.gate(counts, "orphan_rows"), os.path.join(out_dir, "constraints"))
 
-    outcomes = file_outcomes(bank, list(TABLE_IDS))
-    return append_audit(spark, clean_audit_records(outcomes, retrieved_at), audit_path)
+    return append_audit(spark, clean_audit_records(file_outcomes(bank, TABLE_IDS), retrieved_at), audit_path)
+
+
+def load_table(table: DataFrame, keys: tuple[str, ...], path: str) -> tuple[bool, str | None, int]:
+    """Replace the table at ``path`` if no key repeats; rows without the first (primary) key are left out.
+
+    Returns whether it was loaded, the reason if not, and the number of rows left out.
+    """
+    without_key = table.filter(F.col(keys[0]).isNull()).count()
+    rows = table.filter(F.col(keys[0]).isNotNull())
+    for key in keys:
+        if not quality.duplicate_keys(rows, key, primary=False).isEmpty():
+            return False, f"repeated {key}", without_key
+    rows.write.mode("overwrite").parquet(path)
+    return True, None, without_key
 
 
 class _LoadedTables:
@@ -242,13 +253,13 @@ def validate_final(tables: dict[str, DataFrame]) -> DataFrame:
 def conform_publish_run(spark: SparkSession, root: str, out_dir: str, as_of=views.DEFAULT_AS_OF) -> DataFrame:
     """Rebuild the final tables as a new version, validate, and publish the views only if all hold.
 
-    On success the ``current`` pointer names the new version and the four
-    views are registered over it.  On failure :class:`PublishRejected` is
+    On success the new version is published (see :mod:`ledgerflow.sources.versions`)
+    and the four views are registered over it.  On failure :class:`PublishRejected` is
     raised with the report; the previous version and views are untouched.
     """
     bank = Bank(spark, root)
-    version = dt.datetime.now().strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
-    version_dir = os.path.join(out_dir, "versions", version)
+    version = versions.new_version()
+    version_dir = versions.version_dir(out_dir, version)
     final = conform.FinalTables(bank)
     cleaned = clean.CleanTables(bank)
     builders = {"Users": final.users, "Cards": final.cards, "Logs": final.logs,
@@ -266,8 +277,7 @@ def conform_publish_run(spark: SparkSession, root: str, out_dir: str, as_of=view
     report = spark.read.parquet(os.path.join(version_dir, "_validation"))
     if not report.filter(~F.col("published")).isEmpty():
         raise PublishRejected(report)
-    spark.createDataFrame([(version,)], "version string").write.mode("overwrite").text(
-        os.path.join(out_dir, "current"))
+    versions.publish(spark, out_dir, version)
     views.register_views(spark, written["Users"], written["Cards"], written["Transactions"], as_of)
     return report
 
@@ -283,20 +293,10 @@ def auto_map_load_run(spark: SparkSession, root: str, out_dir: str, audit_path:
     retrieved_at = retrieved_at or run_clock()
     audit_path = audit_path or os.path.join(out_dir, "audit")
     entries = column_map_entries(bank.column_map)
-    mapped_ids = {r["table_id"] for r in entries.select("table_id").distinct().collect()}
-    names = [n for n, tid in TABLE_IDS.items() if tid in mapped_ids]
-    loaded: dict[str, DataFrame] = {}
-    for name in names:
-        decoded = decode_extract(bank, name, by_key=True)
-        rows = usable_rows(decoded, bank.landing)
-        if "id" not in rows.columns:
-            rows = with_row_ids(rows)
-        business = [c for c in rows.columns if c not in ("extra", *LOAD_ORDER)]
-        typed = auto.type_by_name(rows.select(*business))
-        path = os.path.join(out_dir, "tables", name)
-        typed.write.mode("overwrite").parquet(path)
-        loaded[name] = spark.read.parquet(path)
-        write_csv_layer(loaded[name], os.path.join(out_dir, "csv", name))
+    mapped = {r["table_name"]: r["table_id"] for r in entries.select("table_name", "table_id").distinct().collect()}
+    delivered = {name: table_id for name, table_id in mapped.items() if bank.has(name)}
+    loaded = {name: load_mapped_table(bank.raw(name), bank.landing, entries, table_id, name, out_dir)
+              for name, table_id in delivered.items()}
     derived = {}
     if "transactions" in loaded and "cards" in loaded:
         derived["fraud_detection"] = auto.fraud_detection(bank.usable("transactions"), bank.usable("cards"))
@@ -308,12 +308,29 @@ def auto_map_load_run(spark: SparkSession, root: str, out_dir: str, audit_path:
         path = os.path.join(out_dir, "tables", name)
         df.write.mode("overwrite").parquet(path)
         write_csv_layer(spark.read.parquet(path), os.path.join(out_dir, "csv", name), skip_empty=False)
-    run = append_audit(spark, auto_audit_records(file_outcomes(bank, names), retrieved_at), audit_path)
+    run = append_audit(spark, auto_audit_records(file_outcomes(bank, delivered), retrieved_at), audit_path)
     export = run.drop("retrieve_id")
     write_csv_layer(export, os.path.join(out_dir, "audit_export"), time_format=SECONDS_FORMAT, skip_empty=False)
     return run
 
 
+def load_mapped_table(rows: DataFrame, landing: DataFrame, entries: DataFrame, table_id: str, name: str,
+                      out_dir: str) -> DataFrame:
+    """Load one table by its column map entries alone, replacing the loaded table and its CSV.
+
+    Mapped headers are renamed and the others kept; a table without an ``id``
+    column gets one, numbered in file order; columns are typed by name.
+    """
+    usable = usable_rows(decode_by_key(rows, table_codes(entries, table_id)), landing)
+    numbered = usable if "id" in usable.columns else with_row_ids(usable)
+    typed = auto.type_by_name(numbered.select(*business_columns(numbered)))
+    path = os.path.join(out_dir, "tables", name)
+    typed.write.mode("overwrite").parquet(path)
+    loaded = rows.sparkSession.read.parquet(path)
+    write_csv_layer(loaded, os.path.join(out_dir, "csv", name))
+    return loaded
+
+
 def with_row_ids(rows: DataFrame) -> DataFrame:
     """Prepend ``id`` numbered 1..N in file order.
 

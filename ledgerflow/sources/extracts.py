@@ -18,6 +18,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .files import read_if_present
+
 # Extract tables by the logical name the pipelines use.
 EXTRACT_TABLES = {
     "users": "bank_users",
@@ -127,7 +129,13 @@ class Bank:
         return self.table("column_map", spread_rows=False)
 
     def raw(self, logical: str) -> DataFrame:
-        return self.table(EXTRACT_TABLES[logical])
+        """An extract as delivered; a table without a stored name of its own is stored under its mapped name."""
+        return self.table(EXTRACT_TABLES.get(logical, logical))
+
+    def has(self, logical: str) -> bool:
+        """Whether anything was delivered for a mapped table."""
+        path = os.path.join(self.root, f"{EXTRACT_TABLES.get(logical, logical)}.parquet")
+        return read_if_present(self.spark, path) is not None
 
     def usable(self, logical: str) -> DataFrame:
         key = ("usable", logical)

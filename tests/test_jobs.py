@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.plans import clean, incremental, jobs
+from ledgerflow.sources import versions
 from ledgerflow.sources.extracts import Bank
 
 from .compare import assert_same_rows
@@ -81,7 +82,7 @@ def test_failed_publish_keeps_previous_version(spark):
         jobs.conform_publish_run(spark, root, out)
     report = rejected.value.report.collect()
     assert len(report) == 6 and not any(r.published for r in report)
-    assert not os.path.exists(os.path.join(out, "current"))
+    assert versions.latest_version(spark, out) is None
 
 
 def test_raw_archive_keeps_every_row(spark):
@@ -144,3 +145,28 @@ def test_auto_load_audit(spark):
             assert (a.errors, a.total_rows, a.processed_rows) == (1, 0, 0)
         else:
             assert (a.errors, a.total_rows, a.processed_rows, a.notes) == (0, e.rows or 0, e.rows or 0, "loaded")
+
+
+def test_clean_load_replaces_six_tables_and_reports_rejections(spark):
+    out = _scratch("clean-load-tables")
+    old = spark.createDataFrame([("stale",)], "relation string")
+    old.write.parquet(os.path.join(out, "constraints"))
+    jobs.clean_load_run(spark, data_root("odd"), out)
+    outcome = {r.table_name: r for r in spark.read.parquet(os.path.join(out, "load_outcome")).collect()}
+    tables = clean.CleanTables(Bank(spark, data_root("odd")))
+    assert set(outcome) == set(jobs.TABLE_IDS)
+    for name, r in outcome.items():
+        assert r.loaded and r.reason is None
+        loaded = spark.read.parquet(os.path.join(out, "tables", name))
+        assert loaded.filter("id is null").isEmpty()
+        assert loaded.count() + r.rows_without_id == getattr(tables, name).count()
+    assert spark.read.parquet(os.path.join(out, "constraints")).isEmpty()
+
+
+def test_a_table_with_repeated_keys_is_not_loaded(spark, tmp_path):
+    path = str(tmp_path / "cards")
+    table = spark.createDataFrame([(1, "a"), (2, "a"), (None, "b")], "id long, card_number string")
+    assert jobs.load_table(table, ("id", "card_number"), path) == (False, "repeated card_number", 1)
+    assert not os.path.exists(path)
+    assert jobs.load_table(table, ("id",), path) == (True, None, 1)
+    assert spark.read.parquet(path).count() == 2
