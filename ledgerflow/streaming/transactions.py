@@ -26,14 +26,15 @@ because a transaction is emitted exactly once.
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..plans.clean import DEFAULT_THRESHOLD, first_transactions, with_card_limit
 from ..sources.extracts import usable_rows
+from ..sources.files import read_if_present
 
 DEDUPE_COLUMNS = ("id", "from_card_id", "amount", "status", "created_at", "exceeds_transaction_threshold",
                   "exceeds_card_limit")
@@ -48,22 +49,13 @@ ALERTS_SCHEMA = ("id bigint, from_card_id bigint, amount double, card_limit doub
 DAILY_SCHEMA = "day date, total bigint, amount double, completed bigint, failed bigint, other bigint, batch_id bigint"
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """An output folder read with its declared schema; empty before its first write."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    stored = read_if_present(spark, path, schema)
+    return spark.createDataFrame([], schema) if stored is None else stored
 
 
-def _write_batch(df: DataFrame, path: str) -> None:
+def write_batch(df: DataFrame, path: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(path))
 
@@ -87,9 +79,8 @@ class TransactionStream:
         self.out_dir = out_dir
         self.threshold = threshold
         self.files_per_trigger = files_per_trigger
-        self.cards_path = os.path.join(out_dir, "cards")
-        if _read_or_none(spark, self.cards_path) is None:
-            cards.write.mode("overwrite").parquet(self.cards_path)
+        self.cards_path = os.path.join(out_dir, "cards", uuid.uuid4().hex)  # every start compares with the cards of its time
+        cards.write.parquet(self.cards_path)
 
     def path(self, name: str) -> str:
         return os.path.join(self.out_dir, name)
@@ -100,21 +91,21 @@ class TransactionStream:
         rows = batch.persist()
         try:
             first = first_transactions(usable_rows(rows, self.manifest))
-            emitted = _read(spark, self.path("transactions"), TRANSACTIONS_SCHEMA)
+            emitted = read_output(spark, self.path("transactions"), TRANSACTIONS_SCHEMA)
             earlier = emitted.filter(F.col("batch_id") != batch_id).select("id")
             seen = earlier.join(first.select("id").distinct(), "id", "left_semi")
             first = first.join(seen, "id", "left_anti")
             cards = spark.read.parquet(self.cards_path)
             flagged = with_card_limit(first, cards, threshold=self.threshold)
             new = flagged.select(*DEDUPE_COLUMNS, "card_limit", F.lit(batch_id).alias("batch_id"))
-            _write_batch(new, self.path("transactions"))
-            written = _read(spark, self.path("transactions"), TRANSACTIONS_SCHEMA).filter(F.col("batch_id") == batch_id)
+            write_batch(new, self.path("transactions"))
+            written = read_output(spark, self.path("transactions"), TRANSACTIONS_SCHEMA).filter(F.col("batch_id") == batch_id)
             alerts = written.filter(F.col("exceeds_transaction_threshold") | F.col("exceeds_card_limit")).select(
                 "id", "from_card_id", "amount", "card_limit", "created_at",
                 F.when(F.col("exceeds_card_limit"), "over_limit").otherwise("over_threshold").alias("reason"),
                 "batch_id")
-            _write_batch(alerts, self.path("alerts"))
-            _write_batch(daily_partials(written).withColumn("batch_id", F.lit(batch_id)), self.path("daily"))
+            write_batch(alerts, self.path("alerts"))
+            write_batch(daily_partials(written).withColumn("batch_id", F.lit(batch_id)), self.path("daily"))
         finally:
             rows.unpersist()
 
@@ -132,7 +123,7 @@ class TransactionStream:
         query.awaitTermination()
 
     def _output(self, name: str, schema: str) -> DataFrame:
-        return _read(self.spark, self.path(name), schema)
+        return read_output(self.spark, self.path(name), schema)
 
     def transactions(self) -> DataFrame:
         return self._output("transactions", TRANSACTIONS_SCHEMA).select(*DEDUPE_COLUMNS)
