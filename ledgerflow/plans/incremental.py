@@ -26,13 +26,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
+from ..session import materialize, shared_dir
 from ..sources.extracts import Bank, usable_rows
 from ..sources.files import read_if_present
 from .clean import TRANSACTIONS_COLUMNS, CleanTables, first_transactions, with_card_limit
 from .views import as_of_literal
 
 TRANSACTIONS_TABLE_ID = "03"
+DAY = "arrival_day"
 
 
 def _rows_dir(state_dir: str) -> str:
@@ -69,25 +70,33 @@ def already_kept(kept_ids: DataFrame, new_ids: DataFrame) -> DataFrame:
     return kept_ids.join(new_ids.distinct(), "id", "left_semi")
 
 
-def apply_new_files(bank: Bank, state_dir: str, arrived_by=None, commit: bool = True) -> int:
+def apply_new_files(bank: Bank, state_dir: str, arrived_by=None, commit: bool = True,
+                    by_day: DataFrame | None = None) -> int:
     """Apply every transaction file that arrived (by ``arrived_by``) and is not yet committed.
 
     Returns the number of files applied.  Rows of files that fail to parse
     are dropped with their file; the file still counts as applied.  With
     ``commit=False`` the run stops after writing its rows, exactly as a run
-    interrupted before its commit would; readers ignore those rows.
+    interrupted before its commit would; readers ignore those rows.  Given the
+    extract stored ``by_day`` of arrival, a run reads only the days of its files.
     """
     spark = bank.spark
     files = bank.landing.filter(F.col("table_id") == TRANSACTIONS_TABLE_ID)
     if arrived_by is not None:
         files = files.filter(F.col("arrived_at").cast("timestamp_ntz") <= as_of_literal(arrived_by))
     applied = committed_files(spark, state_dir)
-    new_files = files.join(applied, "file_id", "left_anti").select("file_id")
-    new_ids = [r["file_id"] for r in new_files.collect()]
-    if not new_ids:
+    new_files = materialize(files.join(applied, "file_id", "left_anti").select(
+        "file_id", F.to_date("arrived_at").alias(DAY)), "new_files")
+    count = new_files.count()
+    if count == 0:
         return 0
     run = dt.datetime.now().strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
-    rows = bank.raw("transactions").filter(F.col("file_id").isin(*new_ids))
+    if by_day is None:
+        rows = bank.raw("transactions")
+    else:
+        days = [r[DAY] for r in new_files.select(DAY).distinct().collect()]
+        rows = by_day.filter(F.col(DAY).isin(days)).drop(DAY)
+    rows = rows.join(new_files.select("file_id"), "file_id", "left_semi")
     first = first_transactions(usable_rows(rows, bank.landing))
     previous = committed_rows(spark, state_dir)
     if previous is not None:
@@ -95,9 +104,9 @@ def apply_new_files(bank: Bank, state_dir: str, arrived_by=None, commit: bool =
     first.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(_rows_dir(state_dir))
     if not commit:
         return 0
-    record = spark.createDataFrame([(run, fid) for fid in new_ids], "run string, file_id bigint")
-    record.write.mode("append").partitionBy("run").parquet(_commits_dir(state_dir))
-    return len(new_ids)
+    record = new_files.select(F.lit(run).alias("run"), "file_id")
+    record.coalesce(1).write.mode("append").partitionBy("run").parquet(_commits_dir(state_dir))
+    return count
 
 
 def maintained_transactions(bank: Bank, state_dir: str) -> DataFrame:
@@ -115,12 +124,20 @@ def arrival_days(bank: Bank) -> list[dt.date]:
     return [r["day"] for r in days]
 
 
+def stored_by_day(bank: Bank) -> DataFrame:
+    """The transaction extract written once, parted by the day on which its files arrived."""
+    days = bank.landing.select("file_id", F.to_date("arrived_at").alias(DAY))
+    path = shared_dir(bank.spark, "transactions_by_day")
+    bank.raw("transactions").join(days, "file_id").repartition(DAY, "file_id").write.partitionBy(DAY).parquet(path)
+    return bank.spark.read.parquet(path)
+
+
 def incremental_clean_transactions(spark: SparkSession, root: str, state_dir: str) -> DataFrame:
     """Run the daily load for every arrival day, then return the maintained table."""
     bank = Bank(spark, root)
+    by_day = stored_by_day(bank)
     for day in arrival_days(bank):
-        apply_new_files(bank, state_dir, dt.datetime.combine(day, dt.time(23, 59, 59, 999999)))
-    apply_new_files(bank, state_dir)
+        apply_new_files(bank, state_dir, dt.datetime.combine(day, dt.time(23, 59, 59, 999999)), by_day=by_day)
     return maintained_transactions(bank, state_dir)
 
 
