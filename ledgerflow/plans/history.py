@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.dedupe import keep_last
-from ..sources.extracts import ARRIVED, LOAD_ORDER, Bank, load_order
+from ..sources.extracts import ARRIVED, Bank, load_order
 from . import clean
 from .clean import CleanTables, typed_cards, typed_payments, typed_transactions
 from .views import BLOCKED_STATUSES, DEFAULT_AS_OF, as_of_literal
