@@ -6,9 +6,10 @@ leaf, a template that recurs takes in the lines that agree with it in most
 words: "Posted by user 17 on day 3 of May" and "Posted by user 4 on day 12 of
 June" are one template, if either form recurs.
 
-A template recurs when it stands between different neighbours: copies of a
-document repeat its lines too, but always in the same surroundings.  They are
-left to the duplicate search, which keeps one of them whole.
+A template recurs when it stands in enough different documents.  Copies of a
+document repeat its lines too: equal texts count once, and edited copies are
+known by what else they hold, which is nothing of their own or much the same.
+They are left to the duplicate search, which keeps one of them whole.
 """
 
 from __future__ import annotations
@@ -28,25 +29,40 @@ def _masked_lines(text: Column) -> Column:
     return F.split(F.regexp_replace(text, " ?[0-9]+", ""), "\n")
 
 
-def _lines(documents: DataFrame, leading: int, min_words: int) -> DataFrame:
-    """One narrow row per line: its text, place, leaf, and hashes of the masked line and of its neighbours."""
+def _sketch(line: Column) -> Column:
+    """The least hash of three words in a row: the same for most edited copies of a line, and rarely for other lines."""
+    return _with(F.split(line, " "), lambda own: F.array_min(F.transform(own, lambda word, at: F.xxhash64(
+        word, F.get(own, at + 1), F.get(own, at + 2)))))
+
+
+def _lines(documents: DataFrame, leading: int) -> DataFrame:
+    """One narrow row per line with a letter: its text, place, leaf, length, sketch, and the masked line's hash."""
     def described(lines: Column) -> Column:
         return F.transform(lines, lambda line, at: F.struct(
             at.alias("at"), (F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1).alias("words"),
             F.xxhash64(F.substring_index(line, " ", leading)).alias("start"), F.xxhash64(line).alias("line"),
-            F.xxhash64(F.get(lines, at - 1), F.get(lines, at + 1)).alias("around")))
+            F.when(line.rlike(r"\p{L}"), _sketch(line)).alias("sketch")))
 
     return (documents.where("text is not null")
             .select(F.xxhash64("text").alias("text_key"), F.inline(_with(_masked_lines(F.col("text")), described)))
-            .where(F.col("words") >= min_words)
-            .select("text_key", "at", F.xxhash64("words", "start").alias("leaf"), "line", "around"))
-
-
-def _recurring(lines: DataFrame, min_places: int, min_variety: float) -> DataFrame:
-    """``leaf`` and ``line`` of the masked lines that stand in enough different surroundings."""
-    return (lines.groupBy("leaf", "line", "around").agg(F.count("*").alias("n"))
-            .groupBy("leaf", "line").agg(F.count("*").alias("places"), F.sum("n").alias("n"))
-            .where((F.col("places") >= min_places) & (F.col("places") >= min_variety * F.col("n")))
+            .where("sketch is not null")
+            .select("text_key", "at", F.xxhash64("words", "start").alias("leaf"), "line", "words", "sketch"))
+
+
+def _recurring(lines: DataFrame, min_documents: int, min_variety: float, own_part: float) -> DataFrame:
+    """``leaf`` and ``line`` of the masked lines that stand in enough different documents."""
+    held = lines.groupBy("text_key", "leaf", "line").agg(F.max("words").alias("words"), F.min("sketch").alias("sketch"))
+    frequent = materialize(held.groupBy("leaf", "line").agg(F.count("*").alias("texts"))
+                           .where(F.col("texts") >= min_documents), "frequent_lines")
+    own = F.col("texts").isNull()
+    texts = (held.join(frequent, ["leaf", "line"], "left").groupBy("text_key")
+             .agg(F.sum(F.when(own, F.col("words"))).alias("own"), F.sum("words").alias("words"),
+                  F.min(F.when(own, F.col("sketch"))).alias("sketch"),
+                  F.collect_list(F.when(~own, F.struct("leaf", "line"))).alias("frequent"))
+             .where((F.size("frequent") > 0) & (F.col("own") >= own_part * F.col("words"))))
+    return (texts.select("sketch", F.inline("frequent")).groupBy("leaf", "line", "sketch").agg(F.count("*").alias("n"))
+            .groupBy("leaf", "line").agg(F.count("*").alias("different"), F.sum("n").alias("n"))
+            .where((F.col("n") >= min_documents) & (F.col("different") >= min_variety * F.col("n")))
             .select("leaf", "line"))
 
 
@@ -60,21 +76,24 @@ def _templates(documents: DataFrame, lines: DataFrame, recurring: DataFrame) ->
             .groupBy("leaf").agg(F.collect_list("line").alias("lines"), F.collect_list("words").alias("templates")))
 
 
-def drop_recurring_lines(documents: DataFrame, min_places: int = 10, min_variety: float = 0.3, leading: int = 2,
-                         min_words: int = 3, agreement: float = 0.8) -> DataFrame:
+def drop_recurring_lines(documents: DataFrame, min_documents: int = 10, min_variety: float = 0.3, own_part: float = 0.2,
+                         leading: int = 2, agreement: float = 0.8) -> DataFrame:
     """The documents without lines of recurring templates; adds ``dropped_lines``.
 
     All rows and columns stay (a column named ``dropped_lines`` is replaced);
     only ``text`` changes.  A line belongs to a template of its leaf if at least
     ``agreement`` of their words are the same, place by place.  A template
-    recurs if it stands in ``min_places`` or more different surroundings; where
-    these are fewer than ``min_variety`` of its occurrences, its documents are
-    copies, and it does not count.  Lines under ``min_words`` words are kept: they say too little to be told apart.  A null
-    text stays null, and a document that has only such lines keeps an empty text.
+    recurs if it stands in ``min_documents`` or more different documents,
+    however short it is and however many exact copies they have.  A document
+    counts if at least ``own_part`` of its words are in lines that few others
+    hold.  Where fewer than ``min_variety`` of these documents differ in those
+    lines, they are edited copies, and the line stays.  Lines without a letter
+    are kept.  A null text stays null, and a document that has only
+    recurring lines keeps an empty text.
     """
     names = [c for c in documents.columns if c.lower() != "dropped_lines"]
-    lines = materialize(_lines(documents, leading, min_words), "lines")
-    recurring = materialize(_recurring(lines, min_places, min_variety), "recurring_lines")
+    lines = materialize(_lines(documents, leading), "lines")
+    recurring = materialize(_recurring(lines, min_documents, min_variety, own_part), "recurring_lines")
     leaves = materialize(_templates(documents, lines, recurring), "line_templates")
     known = F.array_contains("lines", F.col("line"))
     hits = (lines.join(leaves, "leaf").groupBy("text_key")

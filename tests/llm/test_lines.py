@@ -22,3 +22,15 @@ def test_templates_go_and_copies_stay(spark):
     assert [got[r[0]]["text"] for r in unchanged] == [r[1] for r in unchanged]
     assert got[202]["text"] == "" and got[202]["dropped_lines"] == 1
     assert drop_recurring_lines(df.limit(0)).collect() == []
+
+
+def test_blocks_of_lines_beside_many_copies(spark):
+    footer = "Read more stories on our site\nAll rights are reserved here\nContact us"
+    own = [" ".join(f"{name}{other}" for other in NAMES) for name in NAMES]
+    rows = [(i, f"{text}\n{footer}") for i, text in enumerate(own)] + [(100 + i, f"{own[0]}\n{footer}") for i in range(200)]
+    words = " ".join(f"{a}{b}" for a in "abcdefgh" for b in "stuvwxyz").split()
+    edited = [" ".join([*words[:k], "changed", *words[k + 1:]]) for k in range(len(words))]
+    rows += [(1000 + k, f"This line opens every edited copy\n{text}") for k, text in enumerate(edited)]
+    got = {r["doc_id"]: r["text"] for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[i] for i in range(len(own))] == own and got[150] == own[0]
+    assert all(got[i] == text for i, text in rows if i >= 1000)
