@@ -6,21 +6,22 @@ before slot ``floor(i / w)`` and must come by slot ``ceil((i + 1) / w)``; in eac
 slot, the released block with the earliest deadline is next.  At any slot, each
 source is then less than one block away from its exact share.
 
-Shares are multiples of ``1 / period``, so the order repeats after a period and
-only one period is worked out for each stretch between two sources' ends.  All
-rows stay: when a source ends, the others go on in proportion.
+The order follows the exact weights up to the end of a source; then the others
+go on in proportion.  All rows stay.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from array import array
+from collections.abc import Iterator, Mapping
+from heapq import heappop, heappush
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: One stretch of a source's blocks: its first block, how many come in a period, how many in all,
-#: and the slots: that of the stretch's start, the length of a period, and the places within one.
-_STRETCH = "struct<first:bigint,each:bigint,blocks:bigint,slot:bigint,period:bigint,places:array<int>>"
+#: Weights are rounded to multiples of one in so many, which adds up to far less than a block over any table.
+_FINE = 1 << 44
 
 
 def whole_shares(weights: Mapping[str, float], period: int) -> dict[str, int]:
@@ -35,42 +36,34 @@ def whole_shares(weights: Mapping[str, float], period: int) -> dict[str, int]:
     return share
 
 
-def one_period(share: Mapping[str, int]) -> list[str]:
-    """The source of each slot: among released blocks, the earliest deadline first."""
-    period = sum(share.values())
-    done, order = dict.fromkeys(share, 0), []
-    for slot in range(period):
-        ready = [(-(-(done[s] + 1) * period // n), s) for s, n in share.items() if done[s] < n and done[s] * period // n <= slot]
-        source = min(ready)[1]
+def fair_order(share: Mapping[str, int]) -> Iterator[str]:
+    """The source of each slot, without end: among released blocks, the earliest deadline first."""
+    period, slot = sum(share.values()), 0
+    done, ready = dict.fromkeys(share, 0), []
+    waiting = [(0, s) for s in sorted(share)]
+    while True:
+        while waiting and waiting[0][0] <= slot:
+            _, s = heappop(waiting)
+            heappush(ready, (-(-(done[s] + 1) * period // share[s]), s))
+        _, source = heappop(ready)
         done[source] += 1
-        order.append(source)
-    return order
+        heappush(waiting, (done[source] * period // share[source], source))
+        yield source
+        slot += 1
 
 
-def schedule(blocks: Mapping[str, int], weights: Mapping[str, float], period: int = 1000) -> list[tuple]:
-    """Stretches ``(source, first, each, blocks, slot, period, places)`` that place every block in a slot of its own."""
-    left, done, slot, out = {s: n for s, n in blocks.items() if n > 0}, dict.fromkeys(blocks, 0), 0, []
+def schedule(blocks: Mapping[str, int], weights: Mapping[str, float]) -> dict[str, array]:
+    """The slot of every block of each source, no two the same."""
+    left, slot, slots = {s: n for s, n in blocks.items() if n > 0}, 0, {s: array("i") for s in blocks}
     while left:
-        share = whole_shares({s: weights[s] for s in left}, period)
-        order = one_period(share)
-        places = {s: [] for s in left}
-        for k, s in enumerate(order):
-            places[s].append(k)
-        rounds = min(n // share[s] for s, n in left.items())
-        if rounds:
-            taken = {s: rounds * n for s, n in share.items()}
-            length = rounds * len(order)
-        else:  # a source ends within this period: go on to its last block, then share anew
-            length = 1 + min(places[s][n - 1] for s, n in left.items() if n <= share[s])
-            taken = {s: sum(k < length for k in p) for s, p in places.items()}
-        for s, n in taken.items():
-            if n:
-                out.append((s, done[s], share[s], n, slot, len(order), places[s]))
-                done[s] += n
-                left[s] -= n
-        left = {s: n for s, n in left.items() if n}
-        slot += length
-    return out
+        for source in fair_order(whole_shares({s: weights[s] for s in left}, _FINE)):
+            slots[source].append(slot)
+            slot += 1
+            left[source] -= 1
+            if not left[source]:
+                del left[source]
+                break
+    return slots
 
 
 def mix_sources(documents: DataFrame, weights: Mapping[str, float] | None = None, block_characters: int = 20_000,
@@ -105,22 +98,29 @@ def mix_sources(documents: DataFrame, weights: Mapping[str, float] | None = None
         share = {f"={s}": w for s, w in weights.items() if w > 0}
         least = min(share.values(), default=1.0)
         share = {s: share.get(s, least) for s in totals}
-    stretches: dict[str, list] = {}
-    for source, *stretch in schedule(blocks, share):
-        stretches.setdefault(source, []).append(tuple(stretch))
-    plan = spark.createDataFrame(list(stretches.items()), f"name string, stretches array<{_STRETCH}>")
-
+    slots = schedule(blocks, share)
+    ends = [0]
+    for own in slots.values():
+        ends.append(ends[-1] + len(own))
+    every = pa.concat_arrays([pa.array([], pa.int32()), *(pa.Array.from_buffers(pa.int32(), len(x), [None, pa.py_buffer(x)]) for x in slots.values())])
+    plan = spark.createDataFrame(pa.table({"name": pa.array(slots, pa.string()), "slots": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), every)}),
+                                 "name string, slots array<int>")
+
+    def block(at):
+        return F.floor(at / block_characters)
+
+    # each part keeps only the slots of its own blocks
     before = Window.partitionBy("name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = parts.withColumn("start", F.coalesce(F.sum("total").over(before), F.lit(0))).join(plan, "name")
+    starts = (parts.withColumn("start", F.coalesce(F.sum("total").over(before), F.lit(0))).join(plan, "name")
+              .withColumn("first", block(F.col("start")))
+              .withColumn("slots", F.slice("slots", (F.col("first") + 1).cast("int"),
+                                           (block(F.col("start") + F.col("total")) - F.col("first") + 1).cast("int"))))
     own = Window.partitionBy("name", "part").orderBy("drawn", "row.doc_id").rowsBetween(Window.unboundedPreceding, -1)
-    block = F.floor(F.col("at") / block_characters)
-    stretch = F.filter("stretches", lambda s: (block >= s["first"]) & (block < s["first"] + s["blocks"]))[0]
-    nth = F.col("block") - F.col("s.first")
-    slot = F.col("s.slot") + F.floor(nth / F.col("s.each")) * F.col("s.period") + F.get("s.places", (nth % F.col("s.each")).cast("int"))
     return (rows.withColumn("within", F.coalesce(F.sum("size").over(own), F.lit(0)))
-            .join(starts.select("name", "part", "start", "stretches"), ["name", "part"])
-            .withColumn("at", F.col("start") + F.col("within")).withColumn("block", block).withColumn("s", stretch)
-            .select("row.*", slot.alias("slot"), F.col("at").alias("place")))
+            .join(starts.select("name", "part", "start", "first", "slots"), ["name", "part"])
+            .withColumn("at", F.col("start") + F.col("within"))
+            .select("row.*", F.get("slots", (block(F.col("at")) - F.col("first")).cast("int")).cast("long").alias("slot"),
+                    F.col("at").alias("place")))
 
 
 def in_mixed_order(documents: DataFrame, **options) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import islice
+
 from hypothesis import given
 from hypothesis import strategies as st
 
-from ledgerflow.llm.mixing import in_mixed_order, mix_sources, one_period, schedule, whole_shares
+from ledgerflow.llm.mixing import in_mixed_order, fair_order, mix_sources, schedule, whole_shares
 
 
 @given(st.lists(st.floats(0.01, 100), min_size=1, max_size=12))
@@ -13,7 +15,7 @@ def test_never_a_block_off(weights):
     share = whole_shares({f"s{k}": w for k, w in enumerate(weights)}, 200)
     assert sum(share.values()) == 200
     done = dict.fromkeys(share, 0)
-    for slot, source in enumerate(one_period(share), 1):
+    for slot, source in enumerate(islice(fair_order(share), 200), 1):
         done[source] += 1
         assert all(abs(done[s] - slot * n / 200) < 1 for s, n in share.items())
 
@@ -22,14 +24,24 @@ def test_never_a_block_off(weights):
 def test_every_block_has_its_own_slot(sources):
     blocks = {f"s{k}": n for k, (n, _) in enumerate(sources)}
     slots, seen = [], {s: [] for s in blocks}
-    for source, first, each, count, slot, period, places in schedule(blocks, {f"s{k}": w for k, (_, w) in enumerate(sources)}, 50):
-        for k in range(count):
-            slots.append(slot + k // each * period + places[k % each])
-            seen[source].append(first + k)
+    for source, own in schedule(blocks, {f"s{k}": w for k, (_, w) in enumerate(sources)}).items():
+        slots += own
+        seen[source] += range(len(own))
+        assert list(own) == sorted(own)
     assert sorted(slots) == list(range(sum(blocks.values())))
     assert all(seen[s] == list(range(n)) for s, n in blocks.items())
 
 
+def test_the_exact_weights_hold_however_long_the_output():
+    weights = {"large": 10 ** 0.7, "rare": 0.002} | {f"s{k}": 1.0 for k in range(19)}
+    total, slots = sum(weights.values()), schedule(dict.fromkeys(weights, 10_000), weights)
+    end = min(own[-1] for own in slots.values())
+    assert end > 25_000
+    for s, own in slots.items():
+        share = weights[s] / total
+        assert all(abs(k - share * slot) < 1 and abs(k + 1 - share * (slot + 1)) < 1 for k, slot in enumerate(own) if slot <= end)
+
+
 def test_rows(spark):
     rows = [(i, "big" if i % 10 else "small", "x" * 100, i) for i in range(2000)]
     rows += [(None, None, None, 1), (5000, "", "", 2), (5000, "", "", 2), (5001, "long", "y" * 50_000, 3)]
