@@ -9,6 +9,7 @@ lost executor never costs more than one stage's work.
 from __future__ import annotations
 
 import os
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,10 +44,24 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return in_mixed_order(docs)
 
 
+def in_written_order(docs: DataFrame) -> DataFrame:
+    """Rows of a stored Parquet table in the order they were written in, with their ``position``.
+
+    Spark reads large files first, so the order comes from the names of the part files and the rows' places in them.
+    """
+    placed = docs.select("*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    sizes = {r["file"]: r["count"] for r in placed.groupBy("file").count().collect()}
+    files = sorted(sizes, key=lambda name: (len(name), name))
+    starts = docs.sparkSession.createDataFrame(
+        list(zip(files, accumulate((sizes[f] for f in files), initial=0))), "file string, start long")
+    return (placed.join(starts, "file").withColumn("position", F.col("start") + F.col("row"))
+            .select("position", *(F.col(f"`{c}`") for c in docs.columns)).sort("position"))
+
+
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each document, in the order of the mix."""
-    encoded = encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return encoded.select("doc_id", "source", "lang", F.size("ids").alias("n_tokens"), "ids")
+    """The token ids of each document, sorted by ``position``, its place from 0 in the order of the mix."""
+    encoded = encode(in_written_order(docs), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return encoded.select("position", "doc_id", "source", "lang", F.size("ids").alias("n_tokens"), "ids")
 
 
 STAGES = [

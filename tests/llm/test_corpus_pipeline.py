@@ -18,3 +18,11 @@ def test_stages_keep_clean_documents(spark, sf001):
     rows = result.select("doc_id", "n_tokens").collect()
     assert len({r["doc_id"] for r in rows}) == len(rows) and 0.7 * docs.count() < len(rows) < docs.count()
     assert all(r["n_tokens"] >= 1 for r in rows)
+
+
+def test_written_order_survives_large_later_files(spark, tmp_path):
+    rows = [(i, "ab " * (1 if i < 50 else 2000 + i)) for i in range(100)]
+    path = str(tmp_path / "docs")
+    spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(4, "doc_id").sortWithinPartitions("doc_id").write.parquet(path)
+    got = corpus_pipeline.in_written_order(spark.read.parquet(path)).collect()
+    assert [(r["position"], r["doc_id"]) for r in got] == [(i, i) for i in range(100)]
