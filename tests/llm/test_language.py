@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from ledgerflow.llm.language import document_languages_query, learn_languages, predict_language
+from pyspark.sql import functions as F
+
+from ledgerflow.llm.language import document_languages_query, held_out, learn_languages, predict_language
 
 
 def test_odd_rows_and_margins(spark):
@@ -28,3 +30,13 @@ def test_held_out_accuracy(spark, sf001):
     rows = document_languages_query(spark, sf001).where("held_out").join(truth, "doc_id").collect()
     assert len(rows) > 150
     assert sum(r["lang_pred"] == r["lang"] for r in rows) / len(rows) > 0.95
+
+
+def test_a_language_left_out_is_rejected(spark, sf001):
+    documents = spark.read.parquet(f"{sf001}/documents.parquet").where("length(text) >= 400")
+    held = held_out(F.col("doc_id"))
+    for out in ("es", "fr"):
+        learned = learn_languages(documents.where(~held & (F.col("lang") != out)))
+        rows = predict_language(documents.where(held), learned).select("lang", "rejected").collect()
+        unknown, known = ([r["rejected"] for r in rows if (r["lang"] == out) == left] for left in (True, False))
+        assert len(unknown) > 5 and sum(unknown) >= 0.9 * len(unknown) and sum(known) <= 0.05 * len(known)
