@@ -7,7 +7,8 @@ content over the host's pages, from 0 (always the same) to 1 (always new).
 Branches of low importance are removed from each page.  Elements that say what
 they are (``nav``, ``footer``, an ``ad`` class, ``article``) need no statistics:
 frame elements always go, and where a page has an ``article`` or ``main``, its
-text is taken from there, even if other pages repeat it.
+text is taken from there, without the branches that the site repeats in it.
+Copies of a page say nothing about the frame, and count as one page.
 """
 
 from __future__ import annotations
@@ -129,7 +130,8 @@ def _branch(path: tuple[str, ...]) -> int:
 def style_tree(pages: DataFrame, min_pages: int = 5) -> DataFrame:
     """The importance of each branch of each host: ``host``, ``branch``, ``pages`` and ``importance``.
 
-    Takes ``host`` and ``html``.  Branches on fewer than ``min_pages`` pages are
+    Takes ``host`` and ``html``.  Pages with the same text outside elements that
+    name themselves frame count as one.  Branches on fewer than ``min_pages`` pages are
     left out, as their entropy says little.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,20 +140,23 @@ def style_tree(pages: DataFrame, min_pages: int = 5) -> DataFrame:
             for first, texts in text_blocks(batch.column(1)):
                 rows = []
                 for host, page in zip(hosts.slice(first, len(texts)).to_pylist(), texts):
-                    content = defaultdict(hashlib.blake2b)
+                    content, whole = defaultdict(hashlib.blake2b), hashlib.blake2b()
                     for block in page_blocks(page):
+                        if not block.frame:
+                            whole.update(block.text.encode("utf-8", "surrogatepass") + b"\n")
                         for k in range(1, len(block.path) + 1):
                             content[block.path[:k]].update(block.text.encode("utf-8", "surrogatepass") + b"\n")
-                    rows += [(host, _branch(p), int.from_bytes(c.digest()[:8], "little", signed=True))
+                    key = int.from_bytes(whole.digest()[:8], "little", signed=True)
+                    rows += [(host, _branch(p), int.from_bytes(c.digest()[:8], "little", signed=True), key)
                              for p, c in content.items()]
                 if rows:
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.int64(), pa.int64()))],
-                        ["host", "branch", "content"])
+                        [pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.int64(), pa.int64(), pa.int64()))],
+                        ["host", "branch", "content", "page"])
 
     held = pages.where("host is not null and html is not null").select("host", "html")
-    return (held.mapInArrow(run, "host string, branch long, content long")
-            .groupBy("host", "branch", "content").agg(F.count("*").alias("n"))
+    return (held.mapInArrow(run, "host string, branch long, content long, page long")
+            .groupBy("host", "branch", "content").agg(F.count_distinct("page").alias("n"))
             .groupBy("host", "branch").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("same"))
             .where(F.col("pages") >= min_pages)
             .select("host", "branch", "pages", (1 - F.col("same") / (F.col("pages") * F.log("pages"))).alias("importance")))
@@ -163,7 +168,7 @@ def main_text(blocks: list[Block], unimportant: set[int]) -> str:
     for block in blocks:
         if block.frame or inside and not block.main:
             continue
-        if not block.main and any(_branch(block.path[:k]) in unimportant for k in range(1, len(block.path) + 1)):
+        if any(_branch(block.path[:k]) in unimportant for k in range(1, len(block.path) + 1)):
             continue
         kept.append(block.text)
     return "\n".join(kept)

@@ -51,3 +51,14 @@ def test_stored_pages(spark, sf001):
         inside = re.search("<article>(.*)</article>", row["html"], re.DOTALL)[1]
         blocks = [" ".join(html.unescape(re.sub("<[^>]*>", "", b)).split()) for b in re.split("</?(?:p|h1)>", inside)]
         assert got[row["page_id"]] == "\n".join(b for b in blocks if b)
+
+
+def test_copied_pages_are_no_frame_and_articles_hold_one(spark):
+    same = page("<div class=body><p>The only story</p></div>")
+    rows = [(i, f"http://d.example/{i}", same) for i in range(40)]
+    rows += [(100 + i, f"http://e.example/{i}", same) for i in range(90)]
+    rows += [(200 + i, f"http://e.example/new{i}", page(f"<div class=body><p>Story {i}</p></div>")) for i in range(8)]
+    rows += [(300 + i, f"http://f.example/{i}", page(f"<article><div class=terms>Terms of F</div><p>Story {i}</p></article>")) for i in range(8)]
+    got = texts(spark, rows)
+    assert all(got[i] == "The only story" for i in range(190) if i in got)
+    assert all(got[k + i] == f"Story {i}" for k in (200, 300) for i in range(8))
