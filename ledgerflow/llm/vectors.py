@@ -39,7 +39,7 @@ def rotate(vectors: np.ndarray, table: int) -> np.ndarray:
     return out
 
 
-def nearest_axes(vectors: np.ndarray, table: int, probes: int) -> np.ndarray:
+def nearest_axes(vectors: np.ndarray, table: int, probes: int | None) -> np.ndarray:
     """The ``probes`` closest signed axes of each vector: the axis times two, plus one for its negative side."""
     turned = rotate(vectors, table)
     both = np.stack([turned, -turned], 2).reshape(len(turned), -1)
@@ -54,25 +54,30 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors * vectors).sum(1, keepdims=True))
 
 
-def _bucketed(vectors: DataFrame, dim: int, tables: int, probes: int) -> DataFrame:
+def _bucketed(vectors: DataFrame, tables: int, probes: int | None) -> DataFrame:
+    """Each vector in its buckets, apart for each length; without ``probes``, in those of all axes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            unit = _unit(_matrix(batch.column(1), dim))
-            for table in range(tables):
-                axes = nearest_axes(unit, table, probes)
-                rows = np.repeat(np.arange(len(unit)), axes.shape[1])
-                part = batch.take(pa.array(rows))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(rows), table, np.int32)), pa.array(axes.ravel().astype(np.int32)), *part.columns],
-                    ["table", "axis", "id", "vector"])
-
-    return vectors.mapInArrow(run, "table int, axis int, id long, vector array<double>")
-
-
-def _nearest_in_cell(k: int, dim: int):
+            length = batch.column(1).value_lengths().to_numpy()
+            for dim in np.unique(length):
+                own = batch.take(pa.array(np.flatnonzero(length == dim)))
+                unit = _unit(_matrix(own.column(1), dim))
+                for table in range(tables):
+                    axes = nearest_axes(unit, table, probes)
+                    rows = np.repeat(np.arange(len(unit)), axes.shape[1])
+                    part = own.take(pa.array(rows))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(rows), x, np.int32)) for x in (dim, table)]
+                        + [pa.array(axes.ravel().astype(np.int32)), *part.columns], ["dim", "table", "axis", "id", "vector"])
+
+    return vectors.mapInArrow(run, "dim int, table int, axis int, id long, vector array<double>")
+
+
+def _nearest_in_cell(k: int):
     def compare(queries: pa.Table, vectors: pa.Table) -> pa.Table:
         out = []
         if queries.num_rows and vectors.num_rows:
+            dim = queries.column("dim")[0].as_py()
             asked, ids = (t.column("id").to_numpy() for t in (queries, vectors))
             q, v = (_matrix(t.column("vector").combine_chunks(), dim) for t in (queries, vectors))
             near = _unit(q) @ _unit(v).T
@@ -91,11 +96,11 @@ def _nearest_in_cell(k: int, dim: int):
     return compare
 
 
-def _search(queries: DataFrame, vectors: DataFrame, dim: int, k: int, tables: int, probes: int) -> DataFrame:
-    stored = _bucketed(vectors, dim, tables, 1)
-    asked = _bucketed(queries, dim, tables, probes)
-    bucket = ["table", "axis"]
-    # one row for each axis of each table, however many vectors there are
+def _search(queries: DataFrame, vectors: DataFrame, k: int, tables: int, probes: int | None) -> DataFrame:
+    stored = _bucketed(vectors, tables, 1)
+    asked = _bucketed(queries, tables, probes)
+    bucket = ["dim", "table", "axis"]
+    # one row for each axis of each table and length, however many vectors there are
     sizes = (stored.groupBy(bucket).agg(F.count("*").alias("n"))
              .join(asked.groupBy(bucket).agg(F.count("*").alias("m")), bucket)
              .select(*bucket, F.ceil(F.col("n") / CELL_VECTORS).cast("int").alias("v_cells"),
@@ -108,7 +113,7 @@ def _search(queries: DataFrame, vectors: DataFrame, dim: int, k: int, tables: in
     cell = [*bucket, "v", "q"]
     return (dealt(asked, "q_cells", "v_cells").groupBy(cell)
             .cogroup(dealt(stored, "v_cells", "q_cells").groupBy(cell))
-            .applyInArrow(_nearest_in_cell(k, dim), "query_id long, vec_id long, score double"))
+            .applyInArrow(_nearest_in_cell(k), "query_id long, vec_id long, score double"))
 
 
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, tables: int = 12, probes: int = 6) -> DataFrame:
@@ -117,12 +122,12 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, tables: in
     Takes ``vec_id`` and ``embedding``; ``is_query`` picks the queries among the
     rows.  ``score`` is the cosine in double precision; ties go to the smaller
     ``vec_id``.  Rows without an id, and vectors that are null, zero, hold a
-    null or non-finite component, or are shorter than the longest, take no
-    part.  Of rows that share an id, the one with the smallest vector counts.
+    null or non-finite component, take no part.  Vectors are compared with those
+    of their own length.  Of rows that share an id, the one with the smallest vector counts.
 
     With the default tables and probes, over 0.95 of the true neighbours were
     found among random vectors of 64 dimensions.  Queries that find fewer than
-    ``k`` look into every bucket of one table, that is, at all vectors.
+    ``k`` look into every bucket of one table, that is, at all vectors of their length.
     """
     good = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
     usable = (vectors.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("vector"),
@@ -130,14 +135,12 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, tables: in
               .where(F.col("id").isNotNull() & F.col("vector").isNotNull()).where(good)
               .groupBy("id").agg(F.min("vector").alias("vector"), F.max("asks").alias("asks")))
     usable = materialize(usable, "vectors")
-    dim = usable.agg(F.max(F.size("vector"))).first()[0] or 1
-    usable = usable.where(F.size("vector") == dim)
     stored, asked = usable.select("id", "vector"), usable.where("asks").select("id", "vector")
-    found = materialize(_search(asked, stored, dim, k, tables, probes).groupBy("query_id", "vec_id")
+    found = materialize(_search(asked, stored, k, tables, probes).groupBy("query_id", "vec_id")
                         .agg(F.max("score").alias("score")), "neighbours")
     enough = found.groupBy("query_id").count().where(F.col("count") >= k)
     short = asked.join(enough, F.col("id") == F.col("query_id"), "left_anti")
-    rest = _search(short, stored, dim, k, 1, 2 << max(1, (dim - 1).bit_length()))
+    rest = _search(short, stored, k, 1, None)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.unionByName(rest).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -43,3 +43,11 @@ def test_odd_rows_and_ties(spark):
     three = nearest_vectors(df.where("vec_id in (0, 1, 50)"), F.col("vec_id") == 0).collect()
     assert [r["vec_id"] for r in sorted(three, key=lambda r: r["rank"])] == [1, 50]
     assert nearest_vectors(df.limit(0), F.col("vec_id") == 0).collect() == []
+
+
+def test_an_odd_length_costs_only_itself(spark):
+    rows = dict(enumerate(np.random.default_rng(5).normal(size=(40, 8)).tolist()))
+    odd = [(100, [1.0] * 9), (101, [1.0, 0.0]), (102, [1.0, 0.5])]
+    df = spark.createDataFrame([*rows.items(), *odd], "vec_id long, embedding array<double>")
+    got = {(r["query_id"], r["rank"]): r["vec_id"] for r in nearest_vectors(df, F.col("vec_id").isin(0, 100, 101)).collect()}
+    assert len(got) == 6 and got[101, 1] == 102 and {i for (q, _), i in got.items() if q == 0} <= set(rows)
