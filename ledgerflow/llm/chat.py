@@ -50,37 +50,43 @@ def marked_turns(turns: list[Turn]) -> str:
     return "".join(f"<|im_start|>{_escape_role(role)}\n{escape(text)}<|im_end|>\n" for role, text in turns)
 
 
-def turn_spans(turns: list[Turn], template: Template) -> tuple[str, list[tuple[int, int]]] | None:
+def turn_spans(turns: list[Turn], template: Template, prefix_turns: int | None = PREFIX_TURNS) -> tuple[str, list[tuple[int, int]]] | None:
     """The formatted conversation and the range of each turn's text in it, or None if the template rewrites history.
 
     The text's place inside a turn's span is where the renderings of two other
     texts in its place begin to differ, and what follows an empty text ends it.
+    If the turns found from ``prefix_turns`` before them do not add up to the
+    whole conversation as formatted, each turn is found from all before it.
     """
     parts, spans, length = [], [], 0
     context: list[Turn] = []
     before = template([])
     parts.append(before)
     length = len(before)
-    frames: dict[tuple, tuple[int, int]] = {}
+    frames: dict[tuple, tuple[str, str]] = {}
     for role, text in turns:
-        if len(context) >= PREFIX_TURNS:
+        if prefix_turns and len(context) >= prefix_turns:
             context = context[-1:]
             before = template(context)
         now = template([*context, (role, text)])
         if not now.startswith(before):
             return None
         frame = (role, len(context) if len(context) < 2 else 2)
-        if frame not in frames:
+        added = now[len(before):]
+        head, tail = frames.get(frame, ("", ""))
+        if frame not in frames or not (added.startswith(head) and added.endswith(tail)):
             empty, a, b = (template([*context, (role, t)])[len(before):] for t in ("", "a", "b"))
             head = next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), len(empty))
-            frames[frame] = head, len(empty) - head
-        head, tail = frames[frame]
-        spans.append((length + head, length + len(now) - len(before) - tail))
-        parts.append(now[len(before):])
-        length += len(now) - len(before)
+            head, tail = frames[frame] = empty[:head], empty[head:]
+        spans.append((length + len(head), length + len(added) - len(tail)))
+        parts.append(added)
+        length += len(added)
         context.append((role, text))
         before = now
-    return "".join(parts), spans
+    joined = "".join(parts)
+    if prefix_turns and len(turns) > prefix_turns and joined != template(turns):
+        return turn_spans(turns, template, None)
+    return joined, spans
 
 
 _FORMATTED = "conv_id long, formatted string, loss_spans array<struct<first:int,last:int>>, rewrites_history boolean"

@@ -49,3 +49,15 @@ def test_round_trip_of_odd_rows(spark):
     assert {k: r["loss_text"] for k, r in got.items()} == {
         k: "".join(t for role, t in own if role == "assistant") for k, own in expected.items()}
     assert format_conversations(df.limit(0)).collect() == []
+
+
+def test_templates_that_look_back_far():
+    # the turns are made up for the test
+    turns = [("user", f"question {k}") for k in range(40)]
+
+    def numbered(turns):
+        return "".join(f"{k}. {role}: {text}\n" for k, (role, text) in enumerate(turns, 1))
+
+    text, spans = turn_spans(turns, numbered)
+    assert text == numbered(turns) and [text[a:b] for a, b in spans] == [t for _, t in turns]
+    assert turn_spans(turns, lambda turns: f"{len(turns) > 30}" + numbered(turns)) is None
