@@ -68,7 +68,7 @@ def _gather(angle: float) -> Callable:
             middle = n[own] @ unit[own]
             far = _angle(unit[own] @ middle / np.sqrt(middle @ middle)) + radius[own] + _SLACK
             own, far = own[far < angle / 2 - _SLACK], far[far < angle / 2 - _SLACK]
-            if i in own:
+            if i in own and len(own) > 1:
                 free[own] = False
                 leader[own], centre[i], n[i], radius[i] = i, middle, n[own].sum(), far.max()
         return leader, centre, n, radius
