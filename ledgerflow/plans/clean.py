@@ -92,7 +92,7 @@ def typed_users(rows: DataFrame) -> DataFrame:
 
 def clean_users(rows: DataFrame) -> DataFrame:
     """One row per id (null ids form one group): the first usable row in load order."""
-    return first_rows(typed_users(rows), "id").drop(*LOAD_ORDER)
+    return KEPT_ROWS["users"](rows).drop(*LOAD_ORDER)
 
 
 def typed_cards(rows: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ def typed_cards(rows: DataFrame) -> DataFrame:
 
 def clean_cards(rows: DataFrame) -> DataFrame:
     """Cards with id, user and number; first per id, then first survivor per card number."""
-    return first_rows(typed_cards(rows), "id", "card_number", require=CARD_REQUIRED).drop(*LOAD_ORDER)
+    return KEPT_ROWS["cards"](rows).drop(*LOAD_ORDER)
 
 
 def typed_transactions(rows: DataFrame) -> DataFrame:
@@ -150,7 +150,7 @@ def typed_logs(rows: DataFrame) -> DataFrame:
 
 def clean_logs(rows: DataFrame) -> DataFrame:
     """One row per log id (null ids form one group), the first in load order."""
-    return first_rows(typed_logs(rows), "id").drop(*LOAD_ORDER)
+    return KEPT_ROWS["logs"](rows).drop(*LOAD_ORDER)
 
 
 def typed_reports(decoded: DataFrame) -> DataFrame:
@@ -159,7 +159,7 @@ def typed_reports(decoded: DataFrame) -> DataFrame:
 
 def clean_reports(decoded: DataFrame) -> DataFrame:
     """Decoded daily reports: only the id is typed; first row per id by line number."""
-    return first_rows(typed_reports(decoded), "id", order=("line_no", "file_id")).drop(*LOAD_ORDER)
+    return KEPT_ROWS["reports"](decoded).drop(*LOAD_ORDER)
 
 
 def with_paying_card(rows: DataFrame) -> DataFrame:
@@ -176,7 +176,18 @@ def typed_payments(rows: DataFrame) -> DataFrame:
 
 def clean_scheduled_payments(rows: DataFrame) -> DataFrame:
     """Payments with id, card and date; the first delivered row per id wins."""
-    return first_rows(typed_payments(rows), "id", require=PAYMENT_REQUIRED).drop(*LOAD_ORDER)
+    return KEPT_ROWS["scheduled_payments"](rows).drop(*LOAD_ORDER)
+
+
+# The rows that each clean table keeps, with their delivery: usable rows in, typed first rows out.
+KEPT_ROWS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "users": lambda rows: first_rows(typed_users(rows), "id"),
+    "cards": lambda rows: first_rows(typed_cards(rows), "id", "card_number", require=CARD_REQUIRED),
+    "transactions": first_transactions,
+    "logs": lambda rows: first_rows(typed_logs(rows), "id"),
+    "reports": lambda rows: first_rows(typed_reports(rows), "id", order=("line_no", "file_id")),
+    "scheduled_payments": lambda rows: first_rows(typed_payments(rows), "id", require=PAYMENT_REQUIRED),
+}
 
 
 def decoded_reports(bank: Bank) -> DataFrame:
