@@ -25,24 +25,31 @@ _PIECE_BYTES = 4096
 
 
 def _letters(text: str) -> bytes:
-    return _NOT_LETTERS.sub(" ", text.lower()).strip().encode("utf-8", "surrogatepass")
+    """The words of a text without digits and signs; nothing if it has no letter, as in superscript or Roman number signs."""
+    words = _NOT_LETTERS.sub(" ", text.lower()).strip()
+    return words.encode("utf-8", "surrogatepass") if any(map(str.isalpha, words)) else b""
 
 
 def learn_languages(labelled: DataFrame, texts_per_language: int = 400, characters: int = 600) -> dict[str, bytes]:
     """One raw-content dictionary per value of ``lang``.
 
-    A dictionary holds the beginnings of at most ``texts_per_language`` texts,
-    up to ``characters`` of each, picked by a hash of the text from all rows of
-    the language.  That bounds what the driver receives.  Rows with a null
-    ``lang`` or without a letter teach nothing.  The language with the most
-    labelled rows comes first; it wins ties.
+    A dictionary holds a passage of up to ``characters`` from each of at most
+    ``texts_per_language`` texts.  Texts and places are picked by a hash of the text
+    from all rows of the language, and repeated texts count once.  That bounds what
+    the driver receives.  Rows with a null ``lang`` or without a letter teach
+    nothing.  The language with the most labelled rows comes first; it wins ties.
     """
+    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    pick = F.xxhash64("text")
+    start = F.pmod(pick, F.greatest(F.length("text") - characters, F.lit(0)) + 1).cast("int") + 1
+    passages = labelled.select("lang", F.substring(F.col("text"), start, F.lit(characters)).alias("text"), pick.alias("pick"))
     share = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    beginnings = (labelled.where(F.col("lang").isNotNull())
-                  .select("lang", F.left("text", F.lit(characters)).alias("text"), F.xxhash64("text").alias("pick"))
-                  .where(F.col("text").rlike(r"\p{L}")))
+    # hashes are spread evenly, so a cut-off leaves a few times the texts wanted, however many there are
+    wanted = [(lang, min(10 * texts_per_language * 2**64 // n, 2**64 - 1) - 2**63) for lang, n in share.items()]
+    few = passages.join(labelled.sparkSession.createDataFrame(wanted, "lang string, last long"), "lang").where("pick <= last")
     order = Window.partitionBy("lang").orderBy("pick", "text")
-    rows = beginnings.withColumn("k", F.row_number().over(order)).where(F.col("k") <= texts_per_language).collect()
+    ranked = few.select("lang", "text", "pick").distinct().withColumn("k", F.row_number().over(order))
+    rows = ranked.where(F.col("k") <= texts_per_language).collect()
     learned: dict[str, list[str]] = {}
     for row in sorted(rows, key=lambda r: (-share[r["lang"]], r["lang"], -r["k"])):
         learned.setdefault(row["lang"], []).append(row["text"])

@@ -39,6 +39,11 @@ _FRAME_NAMES = frozenset("""ad ads advert adverts advertisement banner breadcrum
     cookie cookies disqus footer menu modal nav navbar navigation newsletter notice notices popup promo related share
     sharing sidebar social sponsor sponsored subscribe widget""".split())
 _HEADER_NAMES = frozenset("header masthead".split())
+# Words that say where or how such an element is shown, not what it holds.
+_PLACE_NAMES = frozenset("""area bar block bottom box button buttons container content global inner left list main outer page right
+    section site top widget wrap wrapper""".split())
+# Elements that hold the article, whatever their names say about the page.
+_NEVER_FRAME = frozenset("html body article main".split())
 _MAIN_TAGS = frozenset("article main".split())
 _SAME_KIND = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
               "th": {"td", "th"}, "option": {"option"}}
@@ -49,7 +54,7 @@ class Block:
 
     __slots__ = ("path", "frame", "main", "text")
 
-    def __init__(self, path: tuple[str, ...], frame: bool, main: bool, text: str):
+    def __init__(self, path: tuple[int, ...], frame: bool, main: bool, text: str):
         self.path, self.frame, self.main, self.text = path, frame, main, text
 
 
@@ -59,7 +64,7 @@ def page_blocks(page: str) -> list[Block]:
     Missing end tags close where a browser would close them: a paragraph at the
     next block element, a list item or table cell at the next one.
     """
-    stack: list[tuple[str, str, bool, bool]] = []  # tag, tag with classes, in frame, in main text
+    stack: list[tuple[str, int, bool, bool]] = []  # tag, branch, in frame, in main text
     blocks, parts, at = [], [], 0
 
     hidden: list = []  # an open inline frame element: its tag, how deep it nests, and where its text begins
@@ -88,7 +93,7 @@ def page_blocks(page: str) -> list[Block]:
                 if not hidden[1]:
                     del parts[hidden[2]:]
                     hidden.clear()
-            elif not hidden and not found[1] and tag not in _VOID and _FRAME_NAMES & _words_of(found[3]):
+            elif not hidden and not found[1] and tag not in _VOID and _is_named(found[3], _FRAME_NAMES):
                 hidden += [tag, 1, len(parts)]
             continue
         flush()
@@ -104,10 +109,11 @@ def page_blocks(page: str) -> list[Block]:
         while stack and (stack[-1][0] == "p" or stack[-1][0] in _SAME_KIND.get(tag, ())):
             stack.pop()
         frame, main = (stack[-1][2], stack[-1][3]) if stack else (False, False)
-        names = _words_of(found[3])
-        frame = frame or tag in _FRAME_TAGS or bool(names & _FRAME_NAMES) or (
-            not main and (tag == "header" or bool(names & _HEADER_NAMES)))
-        stack.append((tag, ".".join([tag, *sorted(names)]), frame, main or tag in _MAIN_TAGS or "main" in names))
+        names = {word for name in _names_of(found[3]) for word in name}
+        frame = frame or tag in _FRAME_TAGS or tag not in _NEVER_FRAME and (
+            _is_named(found[3], _FRAME_NAMES) or not main and (tag == "header" or _is_named(found[3], _HEADER_NAMES)))
+        branch = _branch(stack[-1][1] if stack else 0, ".".join([tag, *sorted(names)]))
+        stack.append((tag, branch, frame, main or tag in _MAIN_TAGS or "main" in names))
         if tag in _RAW:
             end = re.compile(f"</{re.escape(tag)}[^>]*>|\\Z", re.IGNORECASE).search(page, at)
             at = end.end()
@@ -117,14 +123,46 @@ def page_blocks(page: str) -> list[Block]:
     return blocks
 
 
-def _words_of(attributes: str) -> set[str]:
+def _names_of(attributes: str) -> list[list[str]]:
+    """The classes, id and role of an element, each as its words."""
     if not attributes or "=" not in attributes:
-        return set()
-    return {w for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower()) if w}
+        return []
+    names = [name for m in _NAMES.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").lower().split()]
+    return [words for name in names if (words := [w for w in re.split(r"[^a-z]+", name) if w])]
 
 
-def _branch(path: tuple[str, ...]) -> int:
-    return int.from_bytes(hashlib.blake2b("\n".join(path).encode(), digest_size=8).digest(), "little", signed=True)
+def _is_named(attributes: str, kinds: frozenset[str]) -> bool:
+    """Whether a name says that an element is of these kinds: ``site-footer`` does, ``has-sidebar`` and ``related-work`` don't."""
+    return any(not kinds.isdisjoint(words) and all(w in kinds or w in _PLACE_NAMES for w in words) for words in _names_of(attributes))
+
+
+def _branch(parent: int, name: str) -> int:
+    """A branch is known by its elements from the root down."""
+    return int.from_bytes(hashlib.blake2b(f"{parent}\n{name}".encode(), digest_size=8).digest(), "little", signed=True)
+
+
+def _digest(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little")
+
+
+def _signed(number: int) -> int:
+    return (number + 2**63) % 2**64 - 2**63
+
+
+def branch_contents(blocks: list[Block]) -> dict[int, int]:
+    """What each branch of a page holds, as the sum of the hashes of its blocks."""
+    content, parent, depth = defaultdict(int), {}, {}
+    for block in blocks:
+        for k in range(len(block.path) - 1, -1, -1):
+            if block.path[k] in parent:
+                break
+            parent[block.path[k]], depth[block.path[k]] = block.path[k - 1] if k else None, k
+        if block.path:
+            content[block.path[-1]] += _digest(block.text)
+    for branch in sorted(parent, key=depth.get, reverse=True):
+        if parent[branch] is not None:
+            content[parent[branch]] += content[branch]
+    return content
 
 
 def style_tree(pages: DataFrame, min_pages: int = 5) -> DataFrame:
@@ -140,15 +178,9 @@ def style_tree(pages: DataFrame, min_pages: int = 5) -> DataFrame:
             for first, texts in text_blocks(batch.column(1)):
                 rows = []
                 for host, page in zip(hosts.slice(first, len(texts)).to_pylist(), texts):
-                    content, whole = defaultdict(hashlib.blake2b), hashlib.blake2b()
-                    for block in page_blocks(page):
-                        if not block.frame:
-                            whole.update(block.text.encode("utf-8", "surrogatepass") + b"\n")
-                        for k in range(1, len(block.path) + 1):
-                            content[block.path[:k]].update(block.text.encode("utf-8", "surrogatepass") + b"\n")
-                    key = int.from_bytes(whole.digest()[:8], "little", signed=True)
-                    rows += [(host, _branch(p), int.from_bytes(c.digest()[:8], "little", signed=True), key)
-                             for p, c in content.items()]
+                    blocks = page_blocks(page)
+                    key = sum(_digest(b.text) for b in blocks if not b.frame)
+                    rows += [(host, branch, _signed(held), _signed(key)) for branch, held in branch_contents(blocks).items()]
                 if rows:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.int64(), pa.int64(), pa.int64()))],
@@ -168,7 +200,7 @@ def main_text(blocks: list[Block], unimportant: set[int]) -> str:
     for block in blocks:
         if block.frame or inside and not block.main:
             continue
-        if any(_branch(block.path[:k]) in unimportant for k in range(1, len(block.path) + 1)):
+        if not unimportant.isdisjoint(block.path):
             continue
         kept.append(block.text)
     return "\n".join(kept)
@@ -178,7 +210,7 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.3, copies: int
     """The main text of each page: ``page_id``, ``url`` and ``text``, one row per input row.
 
     Blocks are joined by one line break.  A null page, or one without main
-    text, gives an empty text.  A page whose ``url`` is null or has no host is
+    text, gives an empty text; other columns are dropped.  A page whose ``url`` is null or has no host is
     judged by its own elements only.  Each host's list of unimportant branches
     is repeated ``copies`` times, which spreads the pages of a very large host.
     """

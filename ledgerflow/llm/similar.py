@@ -191,7 +191,7 @@ def compare_cell(path: int, halves: tuple[int, int], rows: list[tuple], threshol
 
 def _compare(threshold: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, held = None, []
+        key, held, names = None, [], set()
 
         def result():
             found = compare_cell(key[0], key[1:], held, threshold) if len(held) > 1 else []
@@ -203,8 +203,10 @@ def _compare(threshold: float):
                 for path, low, high, half, node, buckets, members in zip(*(c.to_pylist() for c in batch.slice(k, 256).columns)):
                     if key != (path, low, high):
                         yield from result()
-                        key, held = (path, low, high), []
-                    held.append((node, buckets, members, half))
+                        key, held, names = (path, low, high), [], set()
+                    if node not in names:  # once, also where its row was delivered several times
+                        names.add(node)
+                        held.append((node, buckets, members, half))
         if held:
             yield from result()
     return run

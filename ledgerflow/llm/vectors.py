@@ -116,7 +116,57 @@ def _search(queries: DataFrame, vectors: DataFrame, k: int, tables: int, probes:
             .applyInArrow(_nearest_in_cell(k), "query_id long, vec_id long, score double"))
 
 
-def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, tables: int = 12, probes: int = 6) -> DataFrame:
+def _best_of_sample(sample: dict[int, tuple[np.ndarray, np.ndarray]], k: int):
+    """The ``k`` vectors nearest to each sampled query, among those of a task; ``sample`` has ids and unit vectors by length."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = {dim: (np.full((len(ids), k), -1), np.full((len(ids), k), -np.inf)) for dim, (ids, _) in sample.items()}
+        for batch in batches:
+            length = batch.column(1).value_lengths().to_numpy()
+            for dim in sample.keys() & set(length.tolist()):
+                own = batch.take(pa.array(np.flatnonzero(length == dim)))
+                asked, unit = sample[dim]
+                ids = own.column(0).to_numpy()
+                near = unit @ _unit(_matrix(own.column(1), dim)).T
+                near[asked[:, None] == ids[None, :]] = -np.inf
+                held, score = best[dim]
+                held, score = np.hstack([held, np.tile(ids, (len(asked), 1))]), np.hstack([score, near])
+                first = np.argsort(-score, axis=1, kind="stable")[:, :k]
+                best[dim] = np.take_along_axis(held, first, 1), np.take_along_axis(score, first, 1)
+        for dim, (held, score) in best.items():
+            real = score > -np.inf
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(sample[dim][0], k)[real.ravel()]), pa.array(held[real]), pa.array(score[real])],
+                                             ["query_id", "id", "score"])
+    return run
+
+
+def probes_for(queries: DataFrame, vectors: DataFrame, k: int, tables: int, recall: float, sampled: int = 200) -> int:
+    """How many buckets a query must look into for each table to find ``recall`` of its true neighbours.
+
+    The neighbours of at most ``sampled`` queries, picked by a hash, are found by
+    comparing these with all vectors.  A neighbour is found once its bucket is probed in any table.
+    """
+    by_length: dict[int, list] = {}
+    for row in queries.orderBy(F.xxhash64("id"), "id").limit(sampled).collect():
+        by_length.setdefault(len(row.vector), []).append(row)
+    sample = {dim: (np.array([r.id for r in rows]), _unit(np.array([r.vector for r in rows]))) for dim, rows in by_length.items()}
+    if not sample:
+        return 1
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")  # over k rows of each task
+    true = (vectors.mapInArrow(_best_of_sample(sample, k), "query_id long, id long, score double")
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).join(vectors, "id").select("query_id", "vector").collect())
+    needed = []
+    for dim, (ids, unit) in sample.items():
+        own = [r for r in true if len(r.vector) == dim]
+        if own:
+            query = np.searchsorted(np.sort(ids), [r.query_id for r in own])
+            asked, found = unit[np.argsort(ids)][query], _unit(np.array([r.vector for r in own]))
+            place = [(nearest_axes(asked, t, None) == nearest_axes(found, t, 1)).argmax(1) for t in range(tables)]
+            needed += np.min(place, axis=0).tolist()
+    return 1 + sorted(needed)[min(len(needed) - 1, int(recall * len(needed)))] if needed else 1
+
+
+def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, tables: int = 12, probes: int | None = None,
+                    recall: float = 0.98) -> DataFrame:
     """The ``k`` nearest other vectors of each query: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Takes ``vec_id`` and ``embedding``; ``is_query`` picks the queries among the
@@ -125,8 +175,9 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, tables: in
     null or non-finite component, take no part.  Vectors are compared with those
     of their own length.  Of rows that share an id, the one with the smallest vector counts.
 
-    With the default tables and probes, over 0.95 of the true neighbours were
-    found among random vectors of 64 dimensions.  Queries that find fewer than
+    Without ``probes``, as many buckets are looked into as a sample of queries needs to
+    find ``recall`` of its true neighbours (see :func:`probes_for`): many where vectors
+    have no near neighbours, and few where they have.  Queries that find fewer than
     ``k`` look into every bucket of one table, that is, at all vectors of their length.
     """
     good = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
@@ -136,6 +187,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, tables: in
               .groupBy("id").agg(F.min("vector").alias("vector"), F.max("asks").alias("asks")))
     usable = materialize(usable, "vectors")
     stored, asked = usable.select("id", "vector"), usable.where("asks").select("id", "vector")
+    probes = probes or probes_for(asked, stored, k, tables, recall)
     found = materialize(_search(asked, stored, k, tables, probes).groupBy("query_id", "vec_id")
                         .agg(F.max("score").alias("score")), "neighbours")
     enough = found.groupBy("query_id").count().where(F.col("count") >= k)

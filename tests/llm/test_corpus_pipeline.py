@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -26,3 +28,16 @@ def test_written_order_survives_large_later_files(spark, tmp_path):
     spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(4, "doc_id").sortWithinPartitions("doc_id").write.parquet(path)
     got = corpus_pipeline.in_written_order(spark.read.parquet(path)).collect()
     assert [(r["position"], r["doc_id"]) for r in got] == [(i, i) for i in range(100)]
+
+
+def test_clashing_column_names_and_an_empty_table(spark, sf001, tmp_path):
+    names = ["score", "rejected", "lang_pred", "slot", "place", "dropped_lines", "file", "row", "start", "position", "kept"]
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").limit(60)
+    docs = docs.select("*", *[F.concat(F.lit(n), F.col("doc_id").cast("string")).alias(n) for n in names])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        stage(spark, docs, sf001).write.parquet(str(tmp_path / name))
+        docs = spark.read.parquet(str(tmp_path / name))
+        assert all(r[n] == f"{n}{r.doc_id}" for r in docs.collect() for n in names)
+    assert corpus_pipeline.encode_documents(spark, docs, sf001).count() == docs.count() > 0
+    docs.limit(0).write.parquet(str(tmp_path / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

@@ -16,7 +16,7 @@ def test_odd_rows_and_margins(spark):
     rows += [(None, "nothing"), ("cc", None), ("cc", "123 ...")]
     learned = learn_languages(spark.createDataFrame(rows, "lang string, text string"))
     assert set(learned) == {"aa", "bb"}
-    texts = [" ".join(pick.choices(say["aa"], k=40)), " ".join(pick.choices(say["bb"], k=40000)), None, "", "12 !?\n"]
+    texts = [" ".join(pick.choices(say["aa"], k=40)), " ".join(pick.choices(say["bb"], k=40000)), None, "", "12 !? ² ½ ⅷ\n"]
     df = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "n int, text string, score int")
     got = {r["n"]: r for r in predict_language(df, learned).collect()}
     assert [got[i]["lang_pred"] for i in range(5)] == ["aa", "bb", "und", "und", "und"]

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import html
 import re
+import time
 
-from ledgerflow.llm.pages import extract_main_text, style_tree
+from ledgerflow.llm.pages import branch_contents, extract_main_text, page_blocks, style_tree
 
 
 def page(body):
@@ -62,3 +63,17 @@ def test_copied_pages_are_no_frame_and_articles_hold_one(spark):
     got = texts(spark, rows)
     assert all(got[i] == "The only story" for i in range(190) if i in got)
     assert all(got[k + i] == f"Story {i}" for k in (200, 300) for i in range(8))
+
+
+def test_names_that_only_mention_a_frame_element(spark):
+    story = "<article class='share-price-report'><p>Main story text.</p><div class='related-work'>Earlier work</div><div class='comment-list'>C</div></article>"
+    got = texts(spark, [(k, f"http://f.example/{k}", f"<html><body class='{c}'><div class='site-footer'>F</div>{story}</body></html>")
+                        for k, c in enumerate(["single has-sidebar", "post no-comments", "sidebar", ""])])
+    assert set(got.values()) == {"Main story text.\nEarlier work"}
+
+
+def test_deep_pages_take_little_time():
+    page = "".join(f"<div>{k}" for k in range(5000))
+    begin = time.time()
+    assert len(branch_contents(page_blocks(page))) == 5000
+    assert time.time() - begin < 5

@@ -51,3 +51,17 @@ def test_an_odd_length_costs_only_itself(spark):
     df = spark.createDataFrame([*rows.items(), *odd], "vec_id long, embedding array<double>")
     got = {(r["query_id"], r["rank"]): r["vec_id"] for r in nearest_vectors(df, F.col("vec_id").isin(0, 100, 101)).collect()}
     assert len(got) == 6 and got[101, 1] == 102 and {i for (q, _), i in got.items() if q == 0} <= set(rows)
+
+
+def test_recall_on_stored_vectors(spark, sf001):
+    """Every vector is a query; they have no near neighbours, which is the hard case."""
+    df = spark.read.parquet(f"{sf001}/embeddings.parquet")
+    rows = {r.vec_id: r.embedding for r in df.collect()}
+    unit = np.array(list(rows.values()), float)
+    unit /= np.sqrt((unit * unit).sum(1, keepdims=True))
+    near = unit @ unit.T
+    np.fill_diagonal(near, -2)
+    ids = np.array(list(rows))
+    true = {i: set(ids[np.argsort(-n)[:5]].tolist()) for i, n in zip(ids.tolist(), near)}
+    hits = sum(r.vec_id in true[r.query_id] for r in nearest_vectors(df, F.lit(True)).collect())
+    assert hits >= 0.95 * 5 * len(rows)
