@@ -22,26 +22,40 @@ from ledgerflow.llm.similar import near_duplicates
 from ledgerflow.session import materialize
 
 
+CORE = ("doc_id", "text", "source")
+
+
+def _packed(docs: DataFrame) -> DataFrame:
+    """The columns that stages work on, and all others in one, so that no name clashes with a stage's own."""
+    others = [F.col(f"`{c}`").alias(f"_{k}") for k, c in enumerate(docs.columns) if c not in CORE]
+    return docs.select(*CORE, F.struct(F.lit(True).alias("packed"), *others).alias("others"))
+
+
+def _unpacked(packed: DataFrame, columns: list[str]) -> DataFrame:
+    return packed.select(*[F.col(c) if c in CORE else F.col(f"others._{k}").alias(c) for k, c in enumerate(columns)])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without letters, and long ones that fit no language better than another, go."""
-    return predict_language(docs, learn_languages(docs)).where("not rejected").select(*docs.columns)
+    return _unpacked(predict_language(_packed(docs), learn_languages(docs)).where("not rejected"), docs.columns)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lines that recur across different documents go; ``n_chars`` follows the new text."""
-    return drop_recurring_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    kept = _unpacked(drop_recurring_lines(_packed(docs)), docs.columns)
+    return kept.withColumn("n_chars", F.length("text").cast("long")).select(*[f"`{c}`" for c in docs.columns])
 
 
 def keep_first_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate class stays; of rows repeated whole, one."""
     kept = near_duplicates(docs).where("first_of_class").select("doc_id")
-    return docs.join(kept.withColumnRenamed("doc_id", "kept"), F.col("doc_id").eqNullSafe(F.col("kept")), "left_semi") \
-               .dropDuplicates(["doc_id", "text"])
+    first = _packed(docs).join(kept.withColumnRenamed("doc_id", "kept"), F.col("doc_id").eqNullSafe(F.col("kept")), "left_semi")
+    return _unpacked(first.dropDuplicates(["doc_id", "text"]), docs.columns)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents in an order that gives every stretch the target share of each source."""
-    return in_mixed_order(docs)
+    return _unpacked(in_mixed_order(_packed(docs)), docs.columns)
 
 
 def in_written_order(docs: DataFrame) -> DataFrame:
@@ -60,7 +74,7 @@ def in_written_order(docs: DataFrame) -> DataFrame:
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each document, sorted by ``position``, its place from 0 in the order of the mix."""
-    encoded = encode(in_written_order(docs), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoded = encode(in_written_order(docs.select("doc_id", "source", "lang", "text")), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return encoded.select("position", "doc_id", "source", "lang", F.size("ids").alias("n_tokens"), "ids")
 
 
