@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -43,17 +44,19 @@ def run_clock() -> str:
     return dt.datetime.now().isoformat(sep=" ")
 
 
-def file_outcomes(bank: Bank, table_ids: dict[str, str]) -> DataFrame:
+def file_outcomes(bank: Bank, table_ids: dict[str, str], stored: Iterable[str] | None = None) -> DataFrame:
     """One row per announced file of the given tables (name to table id): size, rows delivered and lines too long.
 
+    ``stored`` names the tables that have an extract, by default all; files of the others delivered nothing.
     Row and bad-line counts are per-file aggregates, combined map-side.
     """
     lines = []
-    for name in table_ids:
+    for name in table_ids if stored is None else stored:
         raw = bank.raw(name)
         extra = F.col("extra") if "extra" in raw.columns else F.lit(None).cast("string")
         lines.append(raw.select("file_id", extra.alias("extra")))
-    per_file = _union(lines).groupBy("file_id").agg(F.count(F.lit(1)).alias("_rows"),
+    none = bank.spark.createDataFrame([], "file_id bigint, extra string")
+    per_file = _union([none, *lines]).groupBy("file_id").agg(F.count(F.lit(1)).alias("_rows"),
                                                     F.count("extra").alias("_bad"))
     files = bank.landing.filter(F.col("table_id").isin(*table_ids.values()))
     return files.join(per_file, "file_id", "left").select(
@@ -308,7 +311,7 @@ def auto_map_load_run(spark: SparkSession, root: str, out_dir: str, audit_path:
         path = os.path.join(out_dir, "tables", name)
         df.write.mode("overwrite").parquet(path)
         write_csv_layer(spark.read.parquet(path), os.path.join(out_dir, "csv", name), skip_empty=False)
-    run = append_audit(spark, auto_audit_records(file_outcomes(bank, delivered), retrieved_at), audit_path)
+    run = append_audit(spark, auto_audit_records(file_outcomes(bank, mapped, delivered), retrieved_at), audit_path)
     export = run.drop("retrieve_id")
     write_csv_layer(export, os.path.join(out_dir, "audit_export"), time_format=SECONDS_FORMAT, skip_empty=False)
     return run
