@@ -28,7 +28,7 @@ from ..sources.files import (
     SECONDS_FORMAT, append_audit, archive_rows, file_positions, read_csv_text, write_csv_layer,
 )
 from . import auto, clean, conform, views
-from .checks import NOT_NULL, WIDTHS, record_constraints, relations
+from .checks import NOT_NULL, WIDTHS, foreign_key_gate, record_constraints
 
 # Table ids of the six extracts, by logical name.
 TABLE_IDS = {"users": "01", "cards": "02", "transactions": "03", "logs": "04", "reports": "05",
@@ -176,8 +176,7 @@ def clean_load_run(spark: SparkSession, root: str, out_dir: str, audit_path: str
 
     spark.createDataFrame(outcomes, "table_name string, loaded boolean, reason string, rows_without_id bigint").write.mode(
         "overwrite").parquet(os.path.join(out_dir, "load_outcome"))
-    counts = _union([quality.orphan_row_count(*r) for r in relations(_LoadedTables(loaded))])
-    record_constraints(quality.gate(counts, "orphan_rows"), os.path.join(out_dir, "constraints"))
+    record_constraints(foreign_key_gate(_LoadedTables(loaded)), os.path.join(out_dir, "constraints"))
 
     return append_audit(spark, clean_audit_records(file_outcomes(bank, TABLE_IDS), retrieved_at), audit_path)
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from ledgerflow.operators.dedupe import dedupe_in_turn, dedupe_jointly, keep_first, keep_last
 from ledgerflow.plans import clean, views
 from ledgerflow.sources.extracts import usable_rows
@@ -161,3 +163,18 @@ def test_status_history_across_chunk_edges(spark):
     actual = sorted(((r.id, r.status, r.valid_from, r.valid_to, r.is_current) for r in got.collect()), key=str)
     expected = _history_brute_force([(int(c), s, files[f], f, ln) for c, s, f, ln in raw])
     assert actual == expected
+
+
+@pytest.mark.parametrize("room", [64 << 20, 3 * 4096, 0])
+def test_orphans_are_the_same_with_bitmaps_and_joins(spark, room):
+    """Negative, zero, extreme and scattered ids, among them neighbours across a block's border."""
+    from ledgerflow.operators.quality import all_orphans, orphans
+    ids = [-2**63, -40_000, -32_768, -1, 0, 1, 7, 32_768, 32_769, 10**15, 2**63 - 1, None]
+    near = [i + d for i in ids if i is not None for d in (-1, 0, 0, 1) if -2**63 <= i + d < 2**63]
+    parents = spark.createDataFrame([(i,) for i in ids], "id long")
+    few = spark.createDataFrame([(5, 1), (6, None)], "id long, ref long")
+    children = spark.createDataFrame([(i, 5) for i in [*near, None]], "ref long, other long")
+    relations = [(children, "ref", parents, "id", "c.ref->p.id"), (children, "other", few, "id", "c.other->f.id"),
+                 (few, "ref", parents, "id", "f.ref->p.id")]
+    want = [tuple(r) for relation in relations for r in orphans(*relation).collect()]
+    assert len(want) > 10 and sorted(map(tuple, all_orphans(relations, room).collect())) == sorted(want)
