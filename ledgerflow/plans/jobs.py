@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import quality
-from ..session import materialize, shared_dir
-from ..sources import versions
+from ..session import job_dir, materialize, shared_dir
+from ..sources import commits, versions
 from ..sources.column_map import column_map_entries, decode_by_key, decode_by_suffix, table_codes
 from ..sources.extracts import EXTRACT_TABLES, LOAD_ORDER, Bank, business_columns, usable_rows
 from ..sources.files import (
@@ -134,7 +134,11 @@ def clean_load_run(spark: SparkSession, root: str, out_dir: str, audit_path: str
     transactions look up the clean cards) and load each table if its keys hold;
     export the cleaned layer as CSV, skipping empty tables; check the five
     foreign keys together and record them only if all hold; append the audit
-    rows.
+    rows; make the loaded tables the current ones.
+
+    All layers lie in the run's own folder, ``<out_dir>/versions/<run>``, the audit
+    of all runs in ``<out_dir>/audit``.  ``commits.current_tables`` names the loaded
+    tables; a run that stops midway leaves those of the run before in place.
 
     The cleaning rules keep one user, log and report without an id.  A table with
     a primary key cannot hold it, so it is left out there and stays in the cleaned
@@ -144,11 +148,13 @@ def clean_load_run(spark: SparkSession, root: str, out_dir: str, audit_path: str
     bank = Bank(spark, root)
     retrieved_at = retrieved_at or run_clock()
     audit_path = audit_path or os.path.join(out_dir, "audit")
-    archive_extracts(bank, os.path.join(out_dir, "raw"))
+    version = versions.new_version()
+    run_dir = versions.version_dir(out_dir, version)
+    archive_extracts(bank, os.path.join(run_dir, "raw"))
 
     decoded = {}
     for name in TABLE_IDS:
-        path = os.path.join(out_dir, "decoded", name)
+        path = os.path.join(run_dir, "decoded", name)
         usable_rows(decode_extract(bank, name), bank.landing).write.mode("overwrite").parquet(path)
         decoded[name] = spark.read.parquet(path)
 
@@ -166,19 +172,21 @@ def clean_load_run(spark: SparkSession, root: str, out_dir: str, audit_path: str
     ]
     loaded: dict[str, DataFrame] = {}
     for name, build in builders:
-        staged = os.path.join(out_dir, "staged", name)
+        staged = os.path.join(run_dir, "staged", name)
         build().write.mode("overwrite").parquet(staged)
         table = spark.read.parquet(staged)
         outcomes.append((name, *load_table(table, ("id", "card_number") if name == "cards" else ("id",),
-                                           os.path.join(out_dir, "tables", name))))
+                                           os.path.join(run_dir, "tables", name))))
         loaded[name] = table
-        write_csv_layer(table, os.path.join(out_dir, "cleaned", name))
+        write_csv_layer(table, os.path.join(run_dir, "cleaned", name))
 
     spark.createDataFrame(outcomes, "table_name string, loaded boolean, reason string, rows_without_id bigint").write.mode(
-        "overwrite").parquet(os.path.join(out_dir, "load_outcome"))
-    record_constraints(foreign_key_gate(_LoadedTables(loaded)), os.path.join(out_dir, "constraints"))
+        "overwrite").parquet(os.path.join(run_dir, "load_outcome"))
+    record_constraints(foreign_key_gate(_LoadedTables(loaded)), os.path.join(run_dir, "constraints"))
 
-    return append_audit(spark, clean_audit_records(file_outcomes(bank, TABLE_IDS), retrieved_at), audit_path)
+    run = append_audit(spark, clean_audit_records(file_outcomes(bank, TABLE_IDS), retrieved_at), audit_path)
+    commits.commit(spark, out_dir, version, 0, [name for name, done, *_ in outcomes if done])
+    return run
 
 
 def load_table(table: DataFrame, keys: tuple[str, ...], path: str) -> tuple[bool, str | None, int]:
@@ -289,15 +297,18 @@ def auto_map_load_run(spark: SparkSession, root: str, out_dir: str, audit_path:
     """The map-driven job: load every mapped table by name-based typing, derive rule tables, audit.
 
     Returns this run's audit.  The audit is also exported as CSV without ids,
-    with times to the second.
+    with times to the second.  ``commits.current_tables`` names the loaded tables,
+    which stay those of the run before until this one is complete.
     """
     bank = Bank(spark, root)
     retrieved_at = retrieved_at or run_clock()
     audit_path = audit_path or os.path.join(out_dir, "audit")
+    version = versions.new_version()
+    run_dir = versions.version_dir(out_dir, version)
     entries = column_map_entries(bank.column_map)
     mapped = {r["table_name"]: r["table_id"] for r in entries.select("table_name", "table_id").distinct().collect()}
     delivered = {name: table_id for name, table_id in mapped.items() if bank.has(name)}
-    loaded = {name: load_mapped_table(bank.raw(name), bank.landing, entries, table_id, name, out_dir)
+    loaded = {name: load_mapped_table(bank.raw(name), bank.landing, entries, table_id, name, run_dir)
               for name, table_id in delivered.items()}
     derived = {}
     if "transactions" in loaded and "cards" in loaded:
@@ -307,12 +318,13 @@ def auto_map_load_run(spark: SparkSession, root: str, out_dir: str, audit_path:
     if "cards" in loaded:
         derived["blocked_users"] = auto.blocked_users(bank.usable("cards"), run_time)
     for name, df in derived.items():
-        path = os.path.join(out_dir, "tables", name)
+        path = os.path.join(run_dir, "tables", name)
         df.write.mode("overwrite").parquet(path)
-        write_csv_layer(spark.read.parquet(path), os.path.join(out_dir, "csv", name), skip_empty=False)
+        write_csv_layer(spark.read.parquet(path), os.path.join(run_dir, "csv", name), skip_empty=False)
     run = append_audit(spark, auto_audit_records(file_outcomes(bank, mapped, delivered), retrieved_at), audit_path)
     export = run.drop("retrieve_id")
-    write_csv_layer(export, os.path.join(out_dir, "audit_export"), time_format=SECONDS_FORMAT, skip_empty=False)
+    write_csv_layer(export, os.path.join(run_dir, "audit_export"), time_format=SECONDS_FORMAT, skip_empty=False)
+    commits.commit(spark, out_dir, version, 0, [*loaded, *derived])
     return run
 
 
@@ -349,10 +361,11 @@ def with_row_ids(rows: DataFrame) -> DataFrame:
 
 
 def export_clean_transactions_csv(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
-    """Write the clean transactions as the cleaned CSV layer and read the written text back."""
+    """Replace the cleaned CSV layer of the transactions and read the written text back; without any, the last export stays."""
     tx = clean.CleanTables(Bank(spark, root)).transactions
-    path = os.path.join(out_dir, "cleaned", "transactions")
-    write_csv_layer(tx, path)
+    if not tx.isEmpty():
+        commits.replace_table(spark, out_dir, "transactions", lambda path: write_csv_layer(tx, path, skip_empty=False))
+    path = commits.current_tables(spark, out_dir).get("transactions", out_dir)
     return read_csv_text(spark, path, list(clean.TRANSACTIONS_COLUMNS))
 
 
@@ -362,23 +375,23 @@ def raw_archive(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
 
 
 def clean_load_run_query(spark: SparkSession, root: str) -> DataFrame:
-    return clean_load_run(spark, root, shared_dir(spark, "clean_load_run"))
+    return clean_load_run(spark, root, job_dir(spark, "clean_load_run", root))
 
 
 def conform_publish_run_query(spark: SparkSession, root: str) -> DataFrame:
     """The publish job's validation report, whether or not it published."""
     try:
-        return conform_publish_run(spark, root, shared_dir(spark, "conform_publish_run"))
+        return conform_publish_run(spark, root, job_dir(spark, "conform_publish_run", root))
     except PublishRejected as rejected:
         return rejected.report
 
 
 def auto_map_load_run_query(spark: SparkSession, root: str) -> DataFrame:
-    return auto_map_load_run(spark, root, shared_dir(spark, "auto_map_load_run"))
+    return auto_map_load_run(spark, root, job_dir(spark, "auto_map_load_run", root))
 
 
 def export_clean_transactions_csv_query(spark: SparkSession, root: str) -> DataFrame:
-    return export_clean_transactions_csv(spark, root, shared_dir(spark, "export_clean_transactions_csv"))
+    return export_clean_transactions_csv(spark, root, job_dir(spark, "export_clean_transactions_csv", root))
 
 
 def raw_archive_query(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ landing tables stable.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -67,13 +68,9 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(shared_root(spark), "ledgerflow", purpose, uuid.uuid4().hex)
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` write under the shared storage root."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    spark.sparkContext.setCheckpointDir(os.path.join(shared_root(spark), "checkpoints"))
-    return spark.sparkContext.getCheckpointDir()
+def job_dir(spark: SparkSession, job: str, root: str) -> str:
+    """The lasting folder of a job over the extracts in ``root``: the same in every run, so that a run replaces the last one's tables."""
+    return os.path.join(shared_root(spark), "ledgerflow", "jobs", job, hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16])
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:

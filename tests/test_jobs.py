@@ -9,8 +9,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.plans import clean, incremental, jobs
-from ledgerflow.sources import versions
+from ledgerflow.plans import auto, clean, incremental, jobs
+from ledgerflow.sources import commits, versions
 from ledgerflow.sources.extracts import Bank
 
 from .compare import assert_same_rows
@@ -130,7 +130,8 @@ def test_clean_load_audit(spark):
             assert (a.errors, a.total_rows, a.processed_rows, a.notes) == (0, e.rows or 0, e.rows or 0, "Success")
     positions = sorted(a.retrieve_id for a in audit.values())
     assert positions == list(range(1, len(audit) + 1))
-    assert os.path.isdir(os.path.join(out, "raw", "card_txns"))
+    run, = os.listdir(os.path.join(out, "versions"))
+    assert os.path.isdir(os.path.join(out, "versions", run, "raw", "card_txns"))
 
 
 def test_auto_load_audit(spark):
@@ -149,18 +150,18 @@ def test_auto_load_audit(spark):
 
 def test_clean_load_replaces_six_tables_and_reports_rejections(spark):
     out = _scratch("clean-load-tables")
-    old = spark.createDataFrame([("stale",)], "relation string")
-    old.write.parquet(os.path.join(out, "constraints"))
     jobs.clean_load_run(spark, data_root("odd"), out)
-    outcome = {r.table_name: r for r in spark.read.parquet(os.path.join(out, "load_outcome")).collect()}
+    current = commits.current_tables(spark, out)
+    run_dir = os.path.dirname(os.path.dirname(current["users"]))
+    outcome = {r.table_name: r for r in spark.read.parquet(os.path.join(run_dir, "load_outcome")).collect()}
     tables = clean.CleanTables(Bank(spark, data_root("odd")))
     assert set(outcome) == set(jobs.TABLE_IDS)
     for name, r in outcome.items():
         assert r.loaded and r.reason is None
-        loaded = spark.read.parquet(os.path.join(out, "tables", name))
+        loaded = spark.read.parquet(current[name])
         assert loaded.filter("id is null").isEmpty()
         assert loaded.count() + r.rows_without_id == getattr(tables, name).count()
-    assert spark.read.parquet(os.path.join(out, "constraints")).isEmpty()
+    assert spark.read.parquet(os.path.join(run_dir, "constraints")).isEmpty()
 
 
 def test_a_table_with_repeated_keys_is_not_loaded(spark, tmp_path):
@@ -170,3 +171,17 @@ def test_a_table_with_repeated_keys_is_not_loaded(spark, tmp_path):
     assert not os.path.exists(path)
     assert jobs.load_table(table, ("id",), path) == (True, None, 1)
     assert spark.read.parquet(path).count() == 2
+
+
+def test_a_derived_table_is_replaced_only_by_a_whole_one(spark):
+    out = _scratch("derived")
+    first, second = (spark.createDataFrame([(n,)], "n long") for n in (1, 2))
+    auto.replace_derived(first, "vip_users", out)
+    broken = spark.range(1).select(F.raise_error(F.lit("stopped midway")).alias("n"))
+    with pytest.raises(Exception, match="stopped midway"):
+        auto.replace_derived(broken, "vip_users", out)
+    assert spark.read.parquet(commits.current_tables(spark, out)["vip_users"]).collect() == [(1,)]
+    auto.replace_derived(second, "vip_users", out)
+    current = commits.current_tables(spark, out)
+    assert spark.read.parquet(current["vip_users"]).collect() == [(2,)]
+    assert [r.n for r in spark.read.option("header", True).csv(current["vip_users_csv"]).collect()] == ["2"]
