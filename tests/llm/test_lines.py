@@ -34,3 +34,12 @@ def test_blocks_of_lines_beside_many_copies(spark):
     got = {r["doc_id"]: r["text"] for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert [got[i] for i in range(len(own))] == own and got[150] == own[0]
     assert all(got[i] == text for i, text in rows if i >= 1000)
+
+
+def test_lines_that_never_recur_word_for_word(spark):
+    own = [" ".join(f"{name}{other}" for other in NAMES) for name in NAMES]
+    rows = [(i, f"Posted by {name} on our site today\n{own[i]}\nShort line {name}") for i, name in enumerate(NAMES)]
+    rows += [(100 + i, f"Some words differ {name} in {name} many {name} places\n{own[i][::-1]}") for i, name in enumerate(NAMES)]
+    got = {r["doc_id"]: r["text"] for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(got[i] == f"{own[i]}\nShort line {name}" for i, name in enumerate(NAMES))
+    assert all(got[i] == text for i, text in rows if i >= 100)
